@@ -42,3 +42,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Let ``DataFrame.checkpoint`` use the folder named in the session conf."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a batch input at least one partition per core.
+
+    Large scans already have many partitions and are left alone; a small table
+    read from one file would otherwise run every later step in one task.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
