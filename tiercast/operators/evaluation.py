@@ -407,3 +407,30 @@ def union_model_reports(df: DataFrame, levels=LEVELS) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def hierarchy_consistency(predictions: DataFrame, paths: DataFrame, levels=LEVELS) -> DataFrame:
+    """Per model: rows whose predicted parent-child pairs never occur in the labelled paths.
+
+    ``paths`` holds the label columns of labelled rows. A predicted pair
+    (level k, level k+1) counts as known when some labelled row has it; pairs
+    with a missing predicted child are not judged. The known-pair table is
+    class-sized, so joining it keeps the large side in place.
+    """
+    pairs = None
+    for parent, child in zip(levels, levels[1:]):
+        p = paths.select(F.lit(f"{parent}>{child}").alias("edge"), F.col(parent).alias("a"), F.col(child).alias("b"))
+        pairs = p if pairs is None else pairs.unionByName(p)
+    known = pairs.filter(F.col("b") != MISSING).distinct().withColumn("__known", F.lit(True))
+    stack = ", ".join(f"'{a}>{b}', `{a}_pred`, `{b}_pred`" for a, b in zip(levels, levels[1:]))
+    rows = predictions.withColumn("__row", F.monotonically_increasing_id())
+    edges = rows.selectExpr("model", "__row", f"stack({len(levels) - 1}, {stack}) as (edge, a, b)").filter(
+        F.col("b") != MISSING)
+    judged = edges.join(known, ["edge", "a", "b"], "left")
+    per_row = judged.groupBy("model", "__row").agg(F.count_if(F.col("__known").isNull()).alias("unknown"))
+    totals = rows.groupBy("model").agg(F.count(F.lit(1)).alias("rows"))
+    bad = per_row.groupBy("model").agg(F.count_if(F.col("unknown") > 0).alias("inconsistent_rows"))
+    out = totals.join(bad, "model", "left")
+    n_bad = F.coalesce(F.col("inconsistent_rows"), F.lit(0)).cast("bigint")
+    return out.select("model", F.col("rows").cast("bigint"), n_bad.alias("inconsistent_rows"),
+                      _r6(n_bad / F.col("rows")).alias("inconsistent_share"))

@@ -122,6 +122,13 @@ def union_model_reports(spark: SparkSession, folder: str) -> DataFrame:
     return ev.union_model_reports(holdout(spark, folder))
 
 
+def hierarchy_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of stored predictions whose predicted label path is not a labelled one."""
+    from tiercast.plans.labelled import prepared
+
+    return ev.hierarchy_consistency(holdout(spark, folder), prepared(spark, folder))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the ``holdout_scores`` table (as a view) that state
 # what the jobs above return; tests compare the jobs with them.
@@ -303,3 +310,26 @@ FROM ({_LONG_SQL}) WHERE t <> '__MISSING__' GROUP BY ALL
 """
 
 UNION_MODEL_REPORTS_SQL = CHAINED_ACCURACY_BREAKDOWN_SQL
+
+def _hierarchy_sql() -> str:
+    from tiercast.plans.labelled import PREPARED_SQL
+
+    return _HIERARCHY_TEMPLATE.format(prepared=PREPARED_SQL)
+
+
+_HIERARCHY_TEMPLATE = """
+WITH paths AS (SELECT y2, y3, y4 FROM ({prepared})),
+known AS (SELECT DISTINCT 'y2>y3' AS edge, y2 AS a, y3 AS b FROM paths WHERE y3 <> '__MISSING__'
+          UNION SELECT DISTINCT 'y3>y4', y3, y4 FROM paths WHERE y4 <> '__MISSING__'),
+r AS (SELECT *, row_number() OVER () AS rid FROM holdout_scores),
+e AS (SELECT model, rid, 'y2>y3' AS edge, y2_pred AS a, y3_pred AS b FROM r
+      UNION ALL SELECT model, rid, 'y3>y4', y3_pred, y4_pred FROM r),
+bad AS (SELECT DISTINCT e.model, e.rid FROM e LEFT JOIN known k ON e.edge = k.edge AND e.a = k.a AND e.b = k.b
+        WHERE e.b <> '__MISSING__' AND k.edge IS NULL)
+SELECT model, count(*)::BIGINT AS rows,
+  (SELECT count(*) FROM bad WHERE bad.model = r.model)::BIGINT AS inconsistent_rows,
+  round((SELECT count(*) FROM bad WHERE bad.model = r.model) / count(*), 6) AS inconsistent_share
+FROM r GROUP BY model
+"""
+
+HIERARCHY_CONSISTENCY_SQL = _hierarchy_sql()
