@@ -179,12 +179,12 @@ def fit_vocabulary(docs: DataFrame, doc: str, text: str, settings: VocabularySet
 
 def save_vocabulary(vocab: Vocabulary, spark: SparkSession, path: str, settings: VocabularySettings = VocabularySettings()) -> None:
     """Store the vocabulary table and its parameters under ``path``."""
-    vocab.table(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/terms")
+    vocab.table(spark).coalesce(1).write.mode("errorifexists").parquet(f"{path}/terms")
     params = spark.createDataFrame(
         [(vocab.n_docs, settings.max_terms, settings.min_df, settings.max_df_share)],
         "n_docs bigint, max_terms int, min_df int, max_df_share double",
     )
-    params.coalesce(1).write.mode("overwrite").json(f"{path}/params")
+    params.coalesce(1).write.mode("errorifexists").json(f"{path}/params")
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:

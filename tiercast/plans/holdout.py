@@ -74,7 +74,7 @@ def write_metrics_json(models: DataFrame, profile: DataFrame | None, out: str) -
     if profile is not None:
         prof = profile.select(F.struct(*profile.columns).alias("data_summary"))
         doc = _beside(prof, doc)
-    doc.coalesce(1).write.mode("overwrite").json(f"{out}/metrics")
+    doc.coalesce(1).write.mode("errorifexists").json(f"{out}/metrics")
 
 
 def _beside(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def write_reports(df: DataFrame, out: str, profile: DataFrame | None = None) ->
     """The report files of an evaluation run, under ``out``."""
     write_table(ev.classification_report(df).coalesce(1), f"{out}/classification_reports", fmt="csv")
     write_table(ev.chained_accuracy_breakdown(df).coalesce(1), f"{out}/chained_accuracy", fmt="csv")
-    ev.confusion_matrix(df).write.mode("overwrite").partitionBy("model", "level").parquet(f"{out}/confusion_matrices")
+    ev.confusion_matrix(df).write.mode("errorifexists").partitionBy("model", "level").parquet(f"{out}/confusion_matrices")
     write_table(ev.error_analysis(df).coalesce(1), f"{out}/error_analysis", fmt="csv")
     doc = ev.metrics_document(df, F.concat(F.lit(f"{out}/models/"), F.col("model")))
     write_metrics_json(doc, profile, out)

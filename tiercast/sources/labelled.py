@@ -137,8 +137,12 @@ def read_exports(
     )
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
-    """Write a table; CSV gets a header and quotes escaped by doubling."""
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
+    """Write a table; CSV gets a header and quotes escaped by doubling.
+
+    By default an existing path is an error; pass ``mode="overwrite"`` only for
+    a path whose current contents may be replaced.
+    """
     writer = df.write.mode(mode)
     if fmt == "csv":
         writer = (

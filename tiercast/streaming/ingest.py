@@ -4,8 +4,8 @@ The landing folder holds one sub-folder per export (its name becomes
 ``source_file``) with Parquet or CSV files. A file stream lists new files; for
 each micro-batch the list of new paths (bounded by ``max_files``) reaches the
 driver, and every file is validated alone. Good files are appended to the
-labelled table under the batch id (a replayed batch overwrites its own
-output, so nothing is appended twice); a failing file is copied whole to
+labelled table once per batch id (a replayed batch finds its commit, so
+nothing is appended twice); a failing file is copied whole to
 quarantine together with the reason. A file seen before is never listed
 again, as the stream's checkpoint remembers it.
 """
@@ -16,7 +16,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiercast.sources.labelled import InvalidSource, read_export, write_table
+from tiercast.sources.commits import read_committed, write_committed
+from tiercast.sources.labelled import InvalidSource, read_export
 from tiercast.streaming.messages import run
 
 log = logging.getLogger(__name__)
@@ -34,7 +35,9 @@ def _copy(spark: SparkSession, src: str, dst_dir: str) -> None:
     src_fs = src_path.getFileSystem(conf)
     dst_fs = dst_path.getFileSystem(conf)
     dst_fs.mkdirs(dst_path)
-    jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, src_path, dst_fs, dst_path, False, True, conf)
+    target = jvm.org.apache.hadoop.fs.Path(dst_path, src_path.getName())
+    if not dst_fs.exists(target):
+        jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, src_path, dst_fs, target, False, False, conf)
 
 
 def ingest_landing(
@@ -65,14 +68,15 @@ def ingest_landing(
                 bad.append((path, source, str(exc)))
                 _copy(spark, path, f"{quarantine}/files/batch={batch_id}")
                 log.warning("quarantined %s: %s", path, exc)
+        name = f"batch={batch_id:012d}"
         if good:
             rows = good[0]
             for g in good[1:]:
                 rows = rows.unionByName(g, allowMissingColumns=True)
-            write_table(rows, f"{table}/batch={batch_id}")
+            write_committed(rows, table, name)
         if bad:
             reasons = spark.createDataFrame(bad, "path string, source_file string, reason string")
-            reasons.coalesce(1).write.mode("overwrite").json(f"{quarantine}/reasons/batch={batch_id}")
+            write_committed(reasons.coalesce(1), f"{quarantine}/reasons", name, fmt="json")
 
     q = listing.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(
         availableNow=True).start()
@@ -84,11 +88,16 @@ LABELLED_COLUMNS = ["ticket_id", "interaction_id", "summary", "content", "y1", "
 
 def labelled_table(spark: SparkSession, table: str) -> DataFrame:
     """All rows appended so far, extra columns included (null where a file lacked them)."""
-    df = spark.read.option("mergeSchema", "true").parquet(table)
-    extras = [c for c in df.columns if c not in LABELLED_COLUMNS and c not in ("source_file", "batch")]
+    df = read_committed(spark, table)
+    if df is None:
+        raise FileNotFoundError(f"nothing has been ingested into {table}")
+    extras = [c for c in df.columns if c not in LABELLED_COLUMNS and c != "source_file"]
     return df.select(*LABELLED_COLUMNS, *extras, "source_file")
 
 
 def quarantined(spark: SparkSession, quarantine: str) -> DataFrame:
     """Files set aside, with their reason."""
-    return spark.read.json(f"{quarantine}/reasons").select("path", "source_file", "reason")
+    df = read_committed(spark, f"{quarantine}/reasons", fmt="json")
+    if df is None:
+        return spark.createDataFrame([], "path string, source_file string, reason string")
+    return df.select("path", "source_file", "reason")
