@@ -152,3 +152,23 @@ def balanced_class_weights(prepared: DataFrame, levels=LEVELS) -> DataFrame:
         F.col("count").cast("bigint").alias("rows"),
         (n / (k * F.col("count"))).alias("weight"),
     )
+
+
+def data_summary(prepared: DataFrame, top: int = 10) -> DataFrame:
+    """One row: the dataset profile plus label counts per level as maps.
+
+    The root level lists every label, the others their ``top`` labels, largest
+    first; these are class-sized aggregates.
+    """
+    dist = label_distribution(prepared, top=top)
+    maps = dist.groupBy("level").agg(
+        F.map_from_entries(F.transform(F.array_sort(F.collect_list(F.struct("rank", "label", "count"))),
+                                       lambda s: F.struct(s["label"], s["count"]))).alias("m")
+    )
+    wide = maps.groupBy().pivot("level", list(LEVELS)).agg(F.first("m"))
+    wide = wide.select(*[F.col(lvl).alias(f"{lvl}_distribution") for lvl in LEVELS])
+    prof = dataset_profile(prepared)
+    key = F.lit(1)
+    both = prof.withColumn("__k", key).join(wide.withColumn("__k", key), "__k").drop("__k")
+    return both.select("n_rows", "n_y1_classes", *[f"{lvl}_distribution" for lvl in LEVELS],
+                       "missing_text_summary", "missing_text_content")

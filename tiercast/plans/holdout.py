@@ -60,13 +60,26 @@ def error_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_document(spark: SparkSession, folder: str) -> DataFrame:
+    """One nested record per model, written as a JSON document with the data
+    profile of the labelled exports in the same folder (when they are there)."""
     df = holdout(spark, folder)
     out = run_folder(spark, "metrics_document")
     doc = ev.metrics_document(df, F.concat(F.lit(f"{out}/models/"), F.col("model")))
-    write_metrics_json(doc, None, out)
+    write_metrics_json(doc, _labelled_profile(spark, folder), out)
     return doc
 
 
+def _labelled_profile(spark: SparkSession, folder: str) -> DataFrame | None:
+    from tiercast.operators.prepare import data_summary
+    from tiercast.plans.labelled import EXPORTS, prepared
+    from tiercast.session import table_path
+    from tiercast.sources.commits import exists
+
+    if not all(exists(spark, table_path(folder, name)) for name in EXPORTS):
+        return None
+    return data_summary(prepared(spark, folder))
+
+
 def write_metrics_json(models: DataFrame, profile: DataFrame | None, out: str) -> None:
     """Write one JSON document: the data profile and one entry per model."""
     entries = models.select(F.struct(*[F.col(c) for c in models.columns]).alias("m"))
@@ -129,7 +142,7 @@ def hierarchy_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return ev.hierarchy_consistency(holdout(spark, folder), prepared(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # DuckDB statements over the ``holdout_scores`` table (as a view) that state
 # what the jobs above return; tests compare the jobs with them.
 

@@ -163,7 +163,7 @@ def message_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return length_quantiles(texts)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # DuckDB statements over the two export tables (as views) that state what the
 # jobs above return; tests compare the jobs with them.
 
