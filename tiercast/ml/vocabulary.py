@@ -69,14 +69,19 @@ def term_frequencies(docs: DataFrame, doc: str, text: str) -> DataFrame:
 def term_statistics(docs: DataFrame, doc: str, text: str) -> tuple[DataFrame, DataFrame]:
     """``(per_term, n_docs)``: document frequency and total count per term, and N.
 
-    Rows of ``docs`` are documents (repeated rows count as separate documents
-    when ``doc`` is a row id). The per-term aggregate combines map-side, so
-    only one row per term and partition is shuffled.
+    Rows of ``docs`` are documents (repeated rows count as separate documents).
+    Each row contributes its distinct terms once (document frequency) and all
+    its terms (corpus count) to one aggregate keyed by term, so the only
+    shuffle carries map-side partial counts per term.
     """
-    per_doc = docs.select(F.col(doc), F.explode(terms(text)).alias("term")).groupBy(doc, "term").agg(
-        F.count(F.lit(1)).alias("tf")
+    t = terms(text)
+    marks = F.concat(
+        F.transform(F.array_distinct(t), lambda x: F.struct(x.alias("term"), F.lit(1).alias("d"), F.lit(0).alias("c"))),
+        F.transform(t, lambda x: F.struct(x.alias("term"), F.lit(0).alias("d"), F.lit(1).alias("c"))),
+    )
+    per_term = docs.select(F.explode(marks).alias("m")).groupBy(F.col("m.term").alias("term")).agg(
+        F.sum("m.d").cast("bigint").alias("df"), F.sum("m.c").cast("bigint").alias("count")
     )
-    per_term = per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("count"))
     n_docs = docs.agg(F.count(F.lit(1)).alias("n"))
     return per_term, n_docs
 
