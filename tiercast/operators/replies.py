@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiercast.functions.text import Boilerplate, split_replies, strip_boilerplate
+from tiercast.session import spread
 
 
 def split_quoted_replies(df: DataFrame, key: str = "interaction_id", content: str = "content") -> DataFrame:
@@ -57,7 +58,9 @@ def dedup_fragments(
     occurrence that is the first of its text within its ticket, ordered by
     (``order``, row uid, position).
     """
-    rows = df.withColumn("__uid", F.monotonically_increasing_id()).withColumns(
+    # The uid follows input order (it breaks ties between equal ``order``
+    # values), so it is taken before a small input is spread over the cores.
+    rows = spread(df.withColumn("__uid", F.monotonically_increasing_id())).withColumns(
         {
             "__ticket": _ticket_key(ticket, "__uid"),
             "__frags": F.when(F.col(content).isNull(), F.array().cast("array<string>")).otherwise(
