@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Library
 
-from tiercast.llm.pretokens import UNKNOWN, splitter
+from tiercast.llm.pretokens import is_unsettled, splitter
 from tiercast.llm.shared import byte_symbols, documents, read_text, sha256_hex, slices, tokenizer_path
 
 #: Encodings of words that a worker remembers; beyond it starts afresh.
@@ -224,14 +224,14 @@ class TextEncoder:
         self.library = Library.from_str(tokenizer_json)
 
     def newer(self, text: str) -> list[str]:
-        """Pieces of a text with characters that only the tokenizer library's Unicode tables know."""
+        """Pieces of a text that Unicode versions may cut differently, cut by the tokenizer library."""
         back = {c: b for b, c in enumerate(byte_symbols())}
         parts = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
         return [bytes(back[c] for c in part).decode("utf-8") for part, _ in parts]
 
     def pieces(self, text: str) -> list[str]:
         if not text.isascii():
-            if UNKNOWN.search(text):
+            if is_unsettled(text):
                 return self.newer(text)
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         return self.split(text.lower())

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections.abc import Callable
+from functools import lru_cache
 
 import regex
 
@@ -11,13 +14,23 @@ import regex
 _LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ʯ"
 _NUMBERS = "0-9²³¹¼-¾"
 _OTHER = re.compile("[^\x00-\x1b\x20-ʯ]")
-#: Characters without a class in the Unicode tables at hand, which newer tables may know.
-UNKNOWN = regex.compile(r"\p{Cn}")
-
 _SPACED = (" ?[{L}]+|'(?:[stmd]|re|ve|ll)| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+")
 _BARE = "'(?:[stmd]|re|ve|ll)|[{L}]+|[{N}]|[^{S}{L}{N}]+"
 
 
+@lru_cache(maxsize=1)
+def _unassigned() -> re.Pattern:
+    """Characters without a class in Python's Unicode tables; other tables may class them."""
+    free = [unicodedata.category(chr(c)) == "Cn" for c in range(sys.maxunicode + 1)] + [False]
+    edges = [c for c in range(len(free)) if free[c] != (c > 0 and free[c - 1])]
+    return re.compile("[" + "".join(f"{chr(a)}-{chr(b - 1)}" for a, b in zip(edges[::2], edges[1::2], strict=True)) + "]")
+
+
+def is_unsettled(text: str) -> bool:
+    """Whether Unicode versions may disagree on how to cut or lower-case ``text``."""
+    return bool(_OTHER.search(text) and _unassigned().search(text))
+
+
 def splitter(keep_spaces: bool) -> Callable[[str], list[str]]:
     """Pieces of a text: letters, numbers, other signs and English contractions.
 

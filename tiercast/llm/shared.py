@@ -106,7 +106,7 @@ def ordered_ranges(df: DataFrame, key: str) -> tuple[DataFrame, int]:
 
     dealt = (df.select("*", F.posexplode(ranges(F.col(key))).alias("copy", "range_id"))
              .withColumn("borrowed", F.col("copy") > 0).drop("copy"))
-    return (dealt.repartition(n, "range_id").sortWithinPartitions("range_id", "borrowed", key), last + 1)
+    return (dealt.repartitionById(n, F.col("range_id")).sortWithinPartitions("range_id", "borrowed", key), last + 1)
 
 
 def sha256_hex(text: Column) -> Column:
