@@ -74,7 +74,7 @@ def slices(texts: pa.Array, size: int = 2_000_000):
 
 
 def ordered_ranges(df: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """Deal rows into ranges of ``key`` (a non-null bigint), each sorted, with its successor.
+    """Deal rows into ranges of ``key`` (a bigint), each sorted, with its successor; null keys are left out.
 
     Adds ``range_id`` (0, 1, ...; ranges ascend like the key) and ``borrowed``.
     Every range ends with a borrowed copy of the row that follows it: the first
@@ -83,7 +83,7 @@ def ordered_ranges(df: DataFrame, key: str) -> tuple[DataFrame, int]:
     and no global sort in one task. Returns the rows, clustered and sorted by
     (range_id, borrowed, key), and the number of ranges.
     """
-    spark = df.sparkSession
+    spark, df = df.sparkSession, df.where(F.col(key).isNotNull())
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = df.agg(F.min(key).alias("least"),
                    F.percentile_approx(key, [i / n for i in range(1, n)] or [0.5], 100 * n).alias("cuts")).first()
