@@ -23,7 +23,7 @@ from tiercast.llm.shared import documents, slices
 from tiercast.session import read_table
 
 #: Walks per window, places sampled from each, and benchmark items looked up in one pass.
-WALKS, PLACES, BLOCK = 16, 4, 20_000
+WALKS, PLACES, BLOCK = 16, 3, 20_000
 #: Items with fewer words are common phrases rather than passages.
 LEAST_WORDS = 8
 PLAIN = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
@@ -64,10 +64,13 @@ class PassageIndex:
                 self.items.append([self.known.setdefault(w, len(self.known) + 1) for w in words])
         self.allowed = {n: int((1 - similarity) * n + 1e-9) for n in {len(x) for x in self.items}}
         self.size = len(self.known) + 1
-        self.pairs = np.unique(np.array([a * self.size + b for x in self.items for a, b in zip(x, x[1:], strict=False)], dtype=np.int64))
+        self.pairs = np.unique(np.array([a * self.size + b for x in self.items for a, b in zip(x, x[1:], strict=False) if a != b], dtype=np.int64))
+        #: Neighbouring unequal words that any match of an item of this size keeps; an edit breaks two pairs at most.
+        self.least = {n: max(1, min(sum(a != b for a, b in zip(x, x[1:], strict=False)) for x in self.items if len(x) == n) - 2 * allowed)
+                      for n, allowed in self.allowed.items()}
         rng = np.random.default_rng(11)
         steps = 2 * max(self.allowed, default=1)
-        self.odd, self.plus = rng.integers(0, 1 << 63, (2, steps, WALKS, 1), dtype=np.uint64) | np.uint64(1)
+        self.odd, self.plus = rng.integers(0, 1 << 64, (2, steps, WALKS, 1), dtype=np.uint64)
         self.places = rng.random((PLACES, WALKS, 1))
         sizes = np.array([len(x) for x in self.items], dtype=np.int64)
         flat = np.array([w for x in self.items for w in x], dtype=np.int64)
@@ -97,17 +100,19 @@ class PassageIndex:
         get = self.known.get
         for words, stop in zip(parts, stops.tolist(), strict=True):
             flat[stop - 1 - len(words):stop - 1] = np.fromiter(map(get, words, repeat(0)), np.int64, len(words))
-        both = np.flatnonzero((flat[:-1] > 0) & (flat[1:] > 0))
+        both = np.flatnonzero((flat[:-1] > 0) & (flat[1:] > 0) & (flat[:-1] != flat[1:]))
         key = flat[both] * self.size + flat[both + 1]
-        shared = self.pairs[np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)] == key
-        count = np.zeros(len(flat) + max(self.allowed) + 1, dtype=np.int32)
-        count[both[shared] + 1] = 1
-        count = np.cumsum(count, dtype=np.int32)
+        shared = np.isin(key, self.pairs)
+        in_pairs, in_words = np.zeros((2, len(flat) + max(self.allowed) + 1), dtype=np.int32)
+        in_pairs[both[shared] + 1] = 1
+        in_words[np.flatnonzero(flat) + 1] = 1
+        in_pairs, in_words = np.cumsum(in_pairs, dtype=np.int32), np.cumsum(in_words, dtype=np.int32)
         best: dict[tuple[int, int], tuple[int, int]] = {}
         windows = []
         for n, allowed in self.allowed.items():
-            # An edit breaks two pairs of neighbouring words at most, so a match keeps all others.
-            starts = np.flatnonzero(count[n - 1:n - 1 + len(flat)] - count[:len(flat)] >= max(n - 1 - 2 * allowed, 1))
+            # Most windows lack words or pairs of neighbours that every match keeps.
+            starts = np.flatnonzero((in_words[n:n + len(flat)] - in_words[:len(flat)] >= n - allowed)
+                                    & (in_pairs[n - 1:n - 1 + len(flat)] - in_pairs[:len(flat)] >= self.least[n]))
             windows.append((starts, np.full(len(starts), n)))
         every, sizes = (np.concatenate(x) for x in zip(*windows, strict=True))
         for run in range(0, len(every), 20_000):
