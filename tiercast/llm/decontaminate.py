@@ -23,7 +23,7 @@ from tiercast.llm.shared import documents, slices
 from tiercast.session import read_table
 
 #: Walks per window, places sampled from each, and benchmark items looked up in one pass.
-WALKS, PLACES, BLOCK = 16, 3, 20_000
+WALKS, PLACES, BLOCK = 10, 2, 20_000
 #: Items with fewer words are common phrases rather than passages.
 LEAST_WORDS = 8
 PLAIN = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
