@@ -1,5 +1,7 @@
 """Chained accuracy and per-class metrics on small hand-built predictions."""
 
+from itertools import product
+
 import pytest
 
 from tiercast import MISSING
@@ -18,28 +20,26 @@ def frame(spark, chains):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-TRUTH = ("Suggestion", "Payment", "Subscription Cancelled")
-
-
-@pytest.mark.parametrize("pred,score", [
-    (("Suggestion", "Payment", "Subscription Cancelled"), 1.0),
-    (("Suggestion", "Payment", "Subscription Retained"), 2 / 3),
-    (("Suggestion", "Invoice", "Subscription Retained"), 1 / 3),
-    (("Others", "Payment", "Subscription Cancelled"), 0.0),
-    (("Suggestion", "Invoice", "Subscription Cancelled"), 1 / 3),
-])
-def test_single_row_scores(spark, pred, score):
-    got = ev.chained_accuracy_per_row(frame(spark, [(TRUTH, pred)])).first().score
-    assert got == pytest.approx(score, abs=1e-6)
+def chain_score(states):
+    """The rule itself: levels right up to the first wrong one, over the levels that have a true label."""
+    right = 0
+    for state in (s for s in states if s != "missing"):
+        if state == "wrong":
+            break
+        right += 1
+    applicable = sum(s != "missing" for s in states)
+    return right / applicable if applicable else 0.0
 
 
-def test_mean_of_three_rows(spark):
-    df = frame(spark, [
-        (TRUTH, TRUTH),
-        (TRUTH, ("Others", "Payment", "Subscription Cancelled")),
-        (TRUTH, ("Suggestion", "Invoice", "Subscription Cancelled")),
-    ])
-    assert ev.chained_accuracy(df).first().chained_accuracy == pytest.approx(4 / 9, abs=1e-6)
+def test_every_combination_of_levels(spark):
+    combinations = list(product(("right", "wrong", "missing"), repeat=3))
+    chains = [(tuple(M if s == "missing" else f"l{i}" for i, s in enumerate(c)),
+               tuple("other" if s == "wrong" else f"l{i}" for i, s in enumerate(c))) for c in combinations]
+    df = frame(spark, chains)
+    got = {r.interaction_id: r.score for r in ev.chained_accuracy_per_row(df).collect()}
+    want = [chain_score(c) for c in combinations]
+    assert [got[i] for i in range(len(want))] == pytest.approx(want, abs=1e-6)
+    assert ev.chained_accuracy(df).first().chained_accuracy == pytest.approx(sum(want) / len(want), abs=1e-6)
 
 
 @pytest.mark.parametrize("truth,pred,score,applicable", [

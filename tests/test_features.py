@@ -7,12 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests import pyrules
 from tests.conftest import folder
 from tiercast import LEVELS, MISSING
 from tiercast.ml.cascade import TEXT_WEIGHTS, Cascade
 from tiercast.ml.levels import LogisticLevel, NaiveBayesLevel
-from tiercast.ml.vocabulary import EmptyVocabulary, fit_vocabulary, load_vocabulary, save_vocabulary
+from tiercast.ml.vocabulary import EmptyVocabulary, fit_vocabulary, load_vocabulary, save_vocabulary, terms
 from tiercast.plans import features
 
 
@@ -22,11 +21,9 @@ def _docs(spark, scale="sf0.01"):
 
 def _brute_vocab(texts, max_terms=2000, min_df=4, max_df=0.9):
     df, count = Counter(), Counter()
-    for t in texts:
-        toks = pyrules.tokens(t)
-        terms = toks + [a + " " + b for a, b in zip(toks, toks[1:])]
-        count.update(terms)
-        df.update(set(terms))
+    for found in texts:
+        count.update(found)
+        df.update(set(found))
     n = len(texts)
     kept = [t for t in df if min_df <= df[t] <= max_df * n]
     top = sorted(kept, key=lambda t: (-count[t], t))[:max_terms]
@@ -37,8 +34,8 @@ def _brute_vocab(texts, max_terms=2000, min_df=4, max_df=0.9):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_vocabulary_and_weights_match_brute_force(spark, scale):
     docs = _docs(spark, scale)
-    rows = docs.collect()
-    vocab, idf = _brute_vocab([r.text_combined for r in rows])
+    rows = docs.withColumn("found", terms("text_combined")).collect()
+    vocab, idf = _brute_vocab([r.found for r in rows])
     v = fit_vocabulary(docs, "interaction_id", "text_combined")
     assert v.terms == vocab
     assert np.allclose(v.idf, [idf[t] for t in vocab])
@@ -48,8 +45,7 @@ def test_vocabulary_and_weights_match_brute_force(spark, scale):
     index = {t: i for i, t in enumerate(vocab)}
     want = {}
     for r in rows:
-        toks = pyrules.tokens(r.text_combined)
-        tf = Counter(t for t in toks + [a + " " + b for a, b in zip(toks, toks[1:])] if t in index)
+        tf = Counter(t for t in r.found if t in index)
         raw = {t: (1 + math.log(c)) * idf[t] for t, c in tf.items()}
         norm = math.sqrt(sum(x * x for x in raw.values()))
         want.update({(r.interaction_id, t): x / norm for t, x in raw.items()})

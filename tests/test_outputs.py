@@ -11,8 +11,7 @@ from tiercast.ml.levels import NaiveBayesLevel
 from tiercast.ml.vocabulary import fit_vocabulary, save_vocabulary
 from tiercast.plans import features
 from tiercast.plans.inbound import inbound
-from tiercast.plans.models import batch_score, merge_batch
-from tiercast.sources.commits import committed
+from tiercast.plans.models import append_batch, batch_score, current_predictions
 
 
 def _tmp():
@@ -22,24 +21,13 @@ def _tmp():
 SCHEMA = "message_id bigint, __pos bigint, y2_predicted string"
 
 
-def _table(spark, path):
-    return {r.message_id: r.y2_predicted for r in spark.read.parquet(path).collect()}
-
-
-def test_merge_last_delivery_wins_and_repeats_change_nothing(spark):
+def test_last_delivery_wins_and_repeated_batches_change_nothing(spark):
     table = _tmp() + "/predictions"
-    b0 = spark.createDataFrame([(1, 1, "A"), (2, 2, "B"), (1, 3, "C")], SCHEMA)
-    b1 = spark.createDataFrame([(2, 4, "D"), (3, 5, "E")], SCHEMA)
-    v0 = merge_batch(spark, table, b0, 0)
-    assert _table(spark, v0) == {1: "C", 2: "B"}
-    v1 = merge_batch(spark, table, b1, 1)
-    assert _table(spark, v1) == {1: "C", 2: "D", 3: "E"}
-    # Repeating batch 1, even with other rows, finds it committed.
-    again = merge_batch(spark, table, spark.createDataFrame([(9, 9, "Z")], SCHEMA), 1)
-    assert again == v1 and _table(spark, again) == {1: "C", 2: "D", 3: "E"}
-    assert [name for name, _ in committed(spark, table)] == ["v=00000000", "v=00000001"]
-    with pytest.raises(RuntimeError):
-        merge_batch(spark, table, b1, 3)
+    append_batch(table, spark.createDataFrame([(1, 1, "A"), (2, 2, "B"), (1, 3, "C")], SCHEMA), 0)
+    append_batch(table, spark.createDataFrame([(2, 4, "D"), (3, 5, "E")], SCHEMA), 1)
+    append_batch(table, spark.createDataFrame([(9, 9, "Z")], SCHEMA), 1)
+    got = {r.message_id: r.y2_predicted for r in current_predictions(spark, table).collect()}
+    assert got == {1: "C", 2: "D", 3: "E"}
 
 
 def test_batch_score_writes_once_and_reads_back(spark):
@@ -57,8 +45,8 @@ def test_batch_score_writes_once_and_reads_back(spark):
     assert len({r.prediction_timestamp_utc for r in rows}) == 1
     assert all(0.0 <= r.y2_confidence <= 1.0 for r in rows)
     raw = {r.message_id: r.summary for r in messages.collect()}
-    # CSV writes an empty text and a missing one alike; both read back as null.
-    assert all(r.input_summary == ((raw[r.message_id] or "")[:200] or None) for r in rows)
+    assert "" in raw.values() and None in raw.values()
+    assert all(r.input_summary == (None if raw[r.message_id] is None else raw[r.message_id][:200]) for r in rows)
     with pytest.raises(Exception):
         batch_score(spark, messages, f"{d}/vocab", f"{d}/cascade", f"{d}/predictions", key="nb")
     with pytest.raises(FileNotFoundError):

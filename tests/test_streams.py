@@ -145,3 +145,45 @@ def test_landing_ingest_quarantines_and_never_appends_twice(spark):
     # Run again after a restart with no new files: nothing is appended.
     ingest_landing(spark, landing, *args, max_files=2)
     assert labelled_table(spark, f"{d}/table").count() == n
+
+
+@pytest.mark.parametrize("stored_as", ["file", "folder"])
+def test_tables_stored_as_file_or_folder_stream_alike(spark, tmp_path, stored_as):
+    rows = spark.range(30).selectExpr("id % 20 AS message_id", "'s' AS summary", "cast(id AS string) AS content",
+                                      "timestamp'2026-03-01 00:00:00' + make_interval(0, 0, 0, 0, id) AS sent_at")
+    written = str(tmp_path / "parts")
+    rows.repartition(3 if stored_as == "folder" else 1).write.parquet(written)
+    path = tmp_path / "inbound_messages.parquet"
+    if stored_as == "folder":
+        rows.repartition(3).write.parquet(str(path))
+    else:
+        path.write_bytes(next((tmp_path / "parts").glob("part-*")).read_bytes())
+    assert st.stream_preprocess_messages(spark, str(tmp_path)).count() == 30
+    assert st.stream_dedup_messages(spark, str(tmp_path)).count() == 20
+    assert st.inbound_volume_by_hour(spark, str(tmp_path)).count() > 0
+
+
+def test_late_first_deliveries_stay(spark, tmp_path):
+    folder_ = tmp_path / "in"
+    schema = "message_id long, sent_at timestamp"
+    for i, (message, sent) in enumerate([(1, "2026-03-20 00:00:00"), (2, "2026-03-20 01:00:00"), (3, "2026-03-01 00:00:00")]):
+        spark.createDataFrame([(message, sent)], "message_id long, sent string").selectExpr(
+            "message_id", "cast(sent AS timestamp) AS sent_at").coalesce(1).write.parquet(str(folder_ / f"d{i}"))
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(str(folder_))
+    st.run(st._append(st.dedup_stream(stream), str(tmp_path / "out"), str(tmp_path / "checkpoint")))
+    assert {r.message_id for r in spark.read.parquet(str(tmp_path / "out")).collect()} == {1, 2, 3}
+
+
+def test_unreadable_and_wrongly_typed_files_are_set_aside(spark, tmp_path):
+    # Three files made up for this test: a good one, one with a wrong type, one that is no Parquet file.
+    good = spark.createDataFrame([(1, 2, "s", "c", "a", "b", "c", "d")],
+                                 "ticket_id long, interaction_id long, summary string, content string, type1 string, type2 string, type3 string, type4 string")
+    for name, df in (("good", good), ("typed", good.selectExpr("* except (summary)", "7 AS summary"))):
+        df.coalesce(1).write.parquet(str(tmp_path / "landing" / name))
+    (tmp_path / "landing" / "broken").mkdir()
+    (tmp_path / "landing" / "broken" / "x.parquet").write_bytes(b"not a parquet file")
+    paths = [str(tmp_path / x) for x in ("landing", "table", "quarantine", "checkpoint")]
+    for _ in range(2):
+        ingest_landing(spark, *paths)
+    assert labelled_table(spark, paths[1]).count() == 1
+    assert {r.source_file for r in quarantined(spark, paths[2]).collect()} == {"typed", "broken"}

@@ -1,78 +1,111 @@
-"""Text cleaning, reply splitting and tokens against plain Python ``re``."""
+"""Text cleaning, reply splitting and tokens: worked examples per rule, and laws on whole tables."""
+
+import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests import pyrules
 from tests.conftest import folder
 from tiercast.functions import text as tx
 from tiercast.ml.vocabulary import terms, tokens
 
+RULES = tx.NoiseRules(support_vendor="Acme", phone_vendor="Brand")
+
+#: One message per noise rule, in the rules' order; each fails if its rule is removed.
+CONTENT = [
+    ("AW fwd: invoice", "aw invoice"),
+    ("pay[now]please", "pay now please"),
+    ("acme support issue submit printer", "printer"),
+    ("value null here nan", "value here"),
+    ("from : bob subject : bill", "bob bill"),
+    ("due in september again", "due in again"),
+    ("due 3 oct again", "due again"),
+    ("closed on friday night", "closed on night"),
+    ("at 09:45 sharp", "at sharp"),
+    ("write xxxxx@xxxx.com or *****(PHONE) soon", "write or soon"),
+    ("dear user it broke", "it broke"),
+    ("good morning team", "team"),
+    ("thank you very kindly bye", "bye"),
+    ("sent from my brand phone bye", "bye"),
+    ("--- original message --- text", "text"),
+    ("your customer support team wrote", "your wrote"),
+    ("we apologize for the inconvenience caused", "caused"),
+    ("order 12345x shipped", "order x shipped"),
+    ("caf\u00e9 #latte!", "caf latte"),
+]
+#: Rules act in order, on whole words, ignoring case.
+TOGETHER = [
+    ("RE: [Urgent] Hello, I paid 12.50 on Monday 3 May", "urgent i paid on"),
+    ("Hi there, thank you very much for your patience", "there for your patience"),
+    ("Dear customer, caf\u00e9 r\u00e9sum\u00e9", "caf r sum"),
+    ("mayor nancy said chill", "mayor nancy said chill"),
+    ("tab\tand\r\nline", "tab and line"),
+    ("\u017funday report: dotless \u0131 stays", "report dotless \u0131 stays"),
+    (None, ""), ("", ""), (" \t ", ""),
+]
+
+
+def one(spark, raw, expression):
+    return spark.createDataFrame([(raw,)], "t string").select(expression.alias("out")).first().out
+
+
+@pytest.mark.parametrize("raw,expected", CONTENT + TOGETHER)
+def test_content_rules(spark, raw, expected):
+    assert one(spark, raw, tx.clean_content("t", RULES)) == expected
+
+
+@pytest.mark.parametrize("raw,expected", [
+    ("Fwd: [VIP] R\u00e9siliation #42", "vip r\u00e9siliation #42"), ("SV:  Two   spaces", "two spaces"), (None, ""), ("", "")])
+def test_summary_rules(spark, raw, expected):
+    assert one(spark, raw, tx.clean_summary("t")) == expected
 
-def _texts(spark, scale):
-    parts = [spark.read.parquet(f"{folder(scale)}/{t}.parquet").select("summary", "content")
-             for t in ("store_interactions", "purchase_interactions", "inbound_messages")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+@pytest.mark.parametrize("raw,expected", [
+    ("Bye *****(PERSON) Customer Support team,", "Bye"), ("Bis bald *****(person) kundenservice", "Bis bald"), (" plain ", "plain"), (None, None)])
+def test_sign_offs_are_removed(spark, raw, expected):
+    assert one(spark, raw, tx.strip_boilerplate("t")) == expected
+
+
+@pytest.mark.parametrize("raw,expected", [
+    ("new On Tue, 3 March 2026 at 10:15, Bob Example wrote: old", ["new ", " old"]),
+    ("new From : xxxxx@xxxx.com Sent : Tuesday, March 3, 2026 10:15 AM To: us Subject : old", ["new ", " old"]),
+    ("new Re: older RE: oldest", ["new ", " older ", " oldest"]),
+    ("new *****(PERSON) Support issue submit old", ["new ", " old"]),
+    ("call me *****(PHONE) ", ["call me", ""]),
+    ("no marker, re: in small letters", ["no marker, re: in small letters"]),
+])
+def test_reply_markers_cut(spark, raw, expected):
+    assert list(one(spark, raw, tx.split_replies("t"))) == expected
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_cleaning_matches_python_re(spark, scale):
-    rows = _texts(spark, scale).select(
-        "summary", "content",
-        tx.clean_content("content").alias("cc"), tx.clean_summary("summary").alias("cs"),
-        tx.strip_boilerplate("content").alias("sb"), tx.split_replies("content").alias("sp"),
-        tx.scoring_text("summary", "content").alias("st"),
-    ).collect()
+def test_laws_on_whole_tables(spark, scale):
+    parts = [spark.read.parquet(f"{folder(scale)}/{t}.parquet").select("summary", "content")
+             for t in ("store_interactions", "purchase_interactions", "inbound_messages")]
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2]).select(
+        "summary", "content", tx.clean_content("content").alias("body"), tx.clean_summary("summary").alias("subject"),
+        tx.scoring_text("summary", "content").alias("both")).collect()
     assert rows
     for r in rows:
-        assert r.cc == pyrules.clean_content(r.content)
-        assert r.cs == pyrules.clean_summary(r.summary)
-        assert r.sb == pyrules.strip_boilerplate(r.content)
-        assert (None if r.sp is None else list(r.sp)) == pyrules.split_replies(r.content)
-        assert r.st == (pyrules.clean_summary(r.summary) + " " + pyrules.clean_content(r.content)).strip()
-
-
-EXAMPLES = [
-    ("content", "RE: [Urgent] Hello, I paid 12.50 on Monday 3 May", "urgent i paid on"),
-    ("content", "Hi there, thank you very much for your patience", "there for your patience"),
-    ("content", "Dear customer, café résumé", "caf r sum"),
-    ("content", "see file.csv: null", "see file c"),
-    ("content", "mail xxxxx@xxxx.com or *****(PHONE)", "mail or"),
-    ("summary", "Fwd: [VIP] Résiliation #42", "vip résiliation #42"),
-    ("content", None, ""),
-    ("summary", None, ""),
-    ("content", "Straße ΟΔΟΣ İstanbul  tab\tend", "stra e i stanbul tab end"),
-    ("content", "ſunday report: dotless ı stays", "report dotless ı stays"),
-]
-
-
-@pytest.mark.parametrize("field,raw,expected", EXAMPLES)
-def test_cleaning_examples(spark, field, raw, expected):
-    df = spark.createDataFrame([(raw,)], "t string")
-    fn = tx.clean_content if field == "content" else tx.clean_summary
-    got = df.select(fn("t").alias("c")).first().c
-    assert got == expected
-    python = pyrules.clean_content(raw) if field == "content" else pyrules.clean_summary(raw)
-    assert got == python
+        assert not re.search("[^a-z\u0131\u017f\u212a ]|  |^ | $", r.body)
+        assert r.subject == " ".join(r.subject.split()) and "[" not in r.subject and "]" not in r.subject
+        assert r.both == f"{r.subject} {r.body}".strip()
 
 
 def test_fold_accents(spark):
     # The ligature, the superscript and accents fold; letters without a decomposition stay.
-    df = spark.createDataFrame([("Résiliation",), ("ﬁle²",), ("łódź đ ø",), (None,)], "t string")
+    df = spark.createDataFrame([("R\u00e9siliation",), ("\ufb01le\u00b2",), ("\u0142\u00f3d\u017a \u0111 \u00f8",), (None,)], "t string")
     got = [r.f for r in df.select(tx.fold_accents("t").alias("f")).collect()]
-    assert got == ["Resiliation", "file2", "łodz đ ø", None]
+    assert got == ["Resiliation", "file2", "\u0142odz \u0111 \u00f8", None]
 
 
 def test_blank(spark):
-    df = spark.createDataFrame([(None,), ("",), (" \t ",), (" x ",)], "t string")
+    df = spark.createDataFrame([(None,), ("",), (" \t ",), (" x ",)], "t string")
     assert [r.b for r in df.select(tx.is_blank("t").alias("b")).collect()] == [True, True, True, False]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_tokens_match_python(spark, scale):
-    docs = spark.read.parquet(f"{folder(scale)}/holdout_scores.parquet").select("text_combined")
-    rows = docs.select("text_combined", tokens("text_combined").alias("tok"), terms("text_combined").alias("terms")).collect()
-    for r in rows:
-        want = pyrules.tokens(r.text_combined)
-        assert list(r.tok) == want
-        assert list(r.terms) == want + [a + " " + b for a, b in zip(want, want[1:])]
+@pytest.mark.parametrize("raw,expected", [
+    ("D\u00e9j\u00e0 vu, a b-side x2", ["deja", "vu", "side", "x2"]), ("", []), ("one", ["one"])])
+def test_tokens_and_pairs(spark, raw, expected):
+    assert list(one(spark, raw, tokens("t"))) == expected
+    pairs = [f"{a} {b}" for a, b in zip(expected, expected[1:])]
+    assert list(one(spark, raw, terms("t"))) == expected + pairs

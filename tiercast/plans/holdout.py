@@ -53,10 +53,12 @@ def misclassified_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def error_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    sample = ev.error_analysis(holdout(spark, folder))
+    """The error sample, also written as CSV; empty excerpts stay apart from missing ones."""
     out = run_folder(spark, "error_analysis")
-    write_table(sample.coalesce(1), out, fmt="csv")
-    return spark.read.schema(sample.schema).option("header", True).option("escape", '"').csv(out)
+    write_table(ev.error_analysis(holdout(spark, folder)).coalesce(1), f"{out}/rows")
+    sample = spark.read.parquet(f"{out}/rows")
+    write_table(sample, f"{out}/csv", fmt="csv")
+    return sample
 
 
 def metrics_document(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,14 +107,16 @@ def evaluation_reports(spark: SparkSession, folder: str) -> DataFrame:
     return ev.evaluation_table(df)
 
 
-def write_reports(df: DataFrame, out: str, profile: DataFrame | None = None) -> None:
-    """The report files of an evaluation run, under ``out``."""
+def write_reports(df: DataFrame, out: str, profile: DataFrame | None = None, model_paths: dict[str, str] | None = None) -> None:
+    """The report files of an evaluation run, under ``out``; ``model_paths`` says where each model is saved."""
     write_table(ev.classification_report(df).coalesce(1), f"{out}/classification_reports", fmt="csv")
     write_table(ev.chained_accuracy_breakdown(df).coalesce(1), f"{out}/chained_accuracy", fmt="csv")
     ev.confusion_matrix(df).write.mode("errorifexists").partitionBy("model", "level").parquet(f"{out}/confusion_matrices")
     write_table(ev.error_analysis(df).coalesce(1), f"{out}/error_analysis", fmt="csv")
-    doc = ev.metrics_document(df, F.concat(F.lit(f"{out}/models/"), F.col("model")))
-    write_metrics_json(doc, profile, out)
+    path = F.lit(None).cast("string")
+    for model, saved in (model_paths or {}).items():
+        path = F.when(F.col("model") == model, F.lit(saved)).otherwise(path)
+    write_metrics_json(ev.metrics_document(df, path), profile, out)
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,6 +96,12 @@ def read_export(
     if missing:
         raise InvalidSource(f"{source_name} is missing columns: {missing}")
 
+    whole = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    wrong = [f"{name} is {file_fields[name].simpleString()}" for name, kind in REQUIRED if fmt != "csv"
+             and file_fields[name] != kind and not (isinstance(kind, whole) and isinstance(file_fields[name], whole))]
+    if wrong:
+        raise InvalidSource(f"{source_name} has columns of a wrong type: {', '.join(wrong)}")
+
     required_names = {name for name, _ in REQUIRED}
     extras = [n for n in file_fields if n not in required_names and not is_phantom(n)]
     if df is None:

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tiercast.sources.commits import read_committed, write_committed
@@ -64,7 +66,7 @@ def ingest_landing(
             source = path.rstrip("/").split("/")[-2]
             try:
                 good.append(read_export(spark, path, source, fmt=fmt))
-            except InvalidSource as exc:
+            except (InvalidSource, PySparkException, Py4JJavaError) as exc:
                 bad.append((path, source, str(exc)))
                 _copy(spark, path, f"{quarantine}/files/batch={batch_id}")
                 log.warning("quarantined %s: %s", path, exc)
