@@ -28,7 +28,7 @@ from tiercast.session import run_folder
 #: Ids in a sequence, and sequences in a record batch.
 LENGTH, BATCH = 2048, 256
 #: Pieces whose ids a worker remembers; beyond it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 1_200_000
 
 
 class PieceEncoder:
