@@ -41,6 +41,18 @@ def _uniforms(hashes: np.ndarray, stream: int) -> tuple[np.ndarray, np.ndarray]:
             ((bits & np.uint64(0xFFFFFFFF)).astype(np.float32) + np.float32(0.5)) * half)
 
 
+def _draws(hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Rate, log of the draw, shift, and the value at weight one, for each word and sample."""
+    out = tuple(np.empty((len(hashes), SAMPLES), dtype=np.float32) for _ in range(4))
+    for at in range(0, len(hashes), 512):  # small enough for a processor's cache
+        own = slice(at, at + 512)
+        (a, b), (c, d), (shift, _) = (_uniforms(hashes[own], i) for i in range(3))
+        rate, log_draw = -np.log(a * b), np.log(-np.log(c * d))
+        for part, value in zip(out, (rate, log_draw, shift, log_draw - rate * (1 - shift)), strict=True):
+            part[own] = value
+    return out
+
+
 def signatures(texts: list[str]) -> np.ndarray:
     """One row of 16-bit samples per text; a text without words has zeros."""
     known: dict[bytes, int] = {}
@@ -56,9 +68,7 @@ def signatures(texts: list[str]) -> np.ndarray:
     sample = np.arange(SAMPLES)
     for start in range(0, len(hashes), WORDS):
         own = hashes[start:start + WORDS]
-        (a, b), (c, d), (shift, _) = (_uniforms(own, i) for i in range(3))
-        rate, log_draw = -np.log(a) - np.log(b), np.log(-np.log(c) - np.log(d))
-        once = log_draw - rate * (1 - shift)
+        rate, log_draw, shift, once = _draws(own)
         for i, (words, weights) in enumerate(bags):
             lo, hi = np.searchsorted(words, [start, start + WORDS])
             if lo == hi:
@@ -70,9 +80,8 @@ def signatures(texts: list[str]) -> np.ndarray:
             draws[more] = log_draw[at[more]] - rate[at[more]] * (levels - shift[at[more]] + 1)
             best = draws.argmin(axis=0)
             value = draws[best, sample]
-            level = np.zeros((len(at), 0)) if not len(more) else None
             chosen = own[at[best]]
-            if level is None:
+            if len(more):
                 place = np.searchsorted(more, best)
                 repeated = (place < len(more)) & (more[np.minimum(place, len(more) - 1)] == best)
                 chosen = chosen + np.where(repeated, levels[np.minimum(place, len(more) - 1), sample], 0).astype(np.int64).astype(np.uint64)
