@@ -143,14 +143,6 @@ def read_exports(
     )
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV table written by ``write_table`` with its known schema."""
-    return (
-        spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
-    )
-
-
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Write a table; CSV gets a header and quotes escaped by doubling.
 
