@@ -409,6 +409,32 @@ def union_model_reports(df: DataFrame, levels=LEVELS) -> DataFrame:
     return out
 
 
+def current_performance(stored: DataFrame, truth: DataFrame, levels=LEVELS, missing: str = MISSING) -> DataFrame:
+    """Stored predictions judged by today's labels, per model, source file and level.
+
+    ``truth`` holds ``<level>_now`` by ``interaction_id`` and ``source_file``;
+    predictions without a row there are left out. ``relabelled`` counts rows
+    whose label has changed since the prediction was stored.
+    """
+    joined = stored.join(truth, "interaction_id")
+    changed = {lvl: ~F.col(f"{lvl}_true").eqNullSafe(F.col(f"{lvl}_now")) for lvl in levels}
+    rows = joined.withColumns({f"__changed_{lvl}": c for lvl, c in changed.items()}).withColumns(
+        {f"{lvl}_true": F.col(f"{lvl}_now") for lvl in levels})
+    rows = rows.withColumn("__score", chain_columns(levels)["score"])
+    counts = []
+    for lvl in levels:
+        labelled = F.col(f"{lvl}_true") != missing
+        counts.append(F.struct(
+            F.lit(lvl).alias("level"), F.count_if(labelled).alias("labelled"),
+            F.count_if(labelled & (F.col(f"{lvl}_pred") == F.col(f"{lvl}_true"))).alias("correct"),
+            F.count_if(f"__changed_{lvl}").alias("relabelled")))
+    per_source = rows.groupBy("model", "source_file").agg(
+        F.count(F.lit(1)).alias("predictions"), F.avg("__score").alias("chained_accuracy"), F.array(*counts).alias("levels"))
+    return per_source.select("*", F.inline("levels")).select(
+        "model", "source_file", "level", "predictions", "labelled", "correct",
+        F.when(F.col("labelled") > 0, F.col("correct") / F.col("labelled")).alias("accuracy"), "relabelled", "chained_accuracy")
+
+
 def hierarchy_consistency(predictions: DataFrame, paths: DataFrame, levels=LEVELS) -> DataFrame:
     """Per model: rows whose predicted parent-child pairs never occur in the labelled paths.
 

@@ -6,8 +6,9 @@ text and removes the echoes.
 
 Scale: a ticket can hold a large share of all rows (bulk tickets), so nothing
 here groups by ticket alone. First occurrences are found by an aggregate keyed
-by (ticket, fragment) with map-side partial aggregation, and messages are
-rebuilt per row.
+by (ticket, digest of the fragment) with map-side partial aggregation; only the
+places of surviving fragments travel back, and each row rebuilds its message
+from the fragments it holds.
 """
 
 from __future__ import annotations
@@ -44,6 +45,16 @@ def _ticket_key(ticket: str, row_uid: str) -> Column:
     )
 
 
+def _digest(fragment: Column | str) -> Column:
+    """A short stand-in for a text in shuffles; equal only for equal texts."""
+    return F.unhex(F.sha2(fragment, 256))
+
+
+def _join_places(places: Column | str, fragments: str = "__frags") -> Column:
+    """The fragments at ``places`` (0-based, in order) joined by one space; null without places."""
+    return F.array_join(F.transform(places, lambda p: F.get(fragments, p)), " ")
+
+
 def dedup_fragments(
     df: DataFrame,
     ticket: str = "ticket_id",
@@ -54,9 +65,9 @@ def dedup_fragments(
     """Find surviving fragments.
 
     Returns ``(rows, survivors)``: ``rows`` is ``df`` with a row uid, the ticket
-    key and the cleaned fragment array; ``survivors`` has one row per fragment
-    occurrence that is the first of its text within its ticket, ordered by
-    (``order``, row uid, position).
+    key and the cleaned fragment array; ``survivors`` has the row uid and position
+    of each fragment that is the first of its text within its ticket, in the
+    order of (``order``, row uid, position).
     """
     # The uid follows input order (it breaks ties between equal ``order``
     # values), so it is taken before a small input is spread over the cores.
@@ -74,12 +85,10 @@ def dedup_fragments(
         "__uid",
         F.posexplode("__frags").alias("__pos", "__fragment"),
     )
-    first = exploded.groupBy("__ticket", "__fragment").agg(
+    first = exploded.groupBy("__ticket", _digest("__fragment").alias("__digest")).agg(
         F.min(F.struct("__order", "__uid", "__pos")).alias("__first")
     )
-    survivors = first.select(
-        "__fragment", F.col("__first.__uid").alias("__uid"), F.col("__first.__pos").alias("__pos")
-    )
+    survivors = first.select(F.col("__first.__uid").alias("__uid"), F.col("__first.__pos").alias("__pos"))
     return rows, survivors
 
 
@@ -99,20 +108,51 @@ def dedup_interactions(
     original content is kept unchanged. Row count is unchanged.
     """
     rows, survivors = dedup_fragments(df, ticket, order, content, boilerplate)
-    rebuilt = survivors.groupBy("__uid").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("__pos", "__fragment"))), lambda s: s["__fragment"]),
-            " ",
-        ).alias("__rebuilt"),
-        F.count(F.lit(1)).alias("__kept"),
-    )
-    joined = rows.join(rebuilt, "__uid", "left")
-    result = joined.withColumn(out, F.coalesce(F.col("__rebuilt"), F.col(content)))
+    kept = survivors.groupBy("__uid").agg(F.sort_array(F.collect_list("__pos")).alias("__places"))
+    joined = rows.join(kept, "__uid", "left")
+    result = joined.withColumn(out, F.coalesce(_join_places("__places"), F.col(content)))
     if keep_stats:
         result = result.withColumns(
-            {"__n_fragments": F.size("__frags"), "__n_kept": F.coalesce("__kept", F.lit(0))}
+            {"__n_fragments": F.size("__frags"), "__n_kept": F.when(F.col("__places").isNull(), 0).otherwise(F.size("__places"))}
         )
-    return result.drop("__rebuilt", "__kept", "__uid", "__ticket", "__frags")
+    return result.drop("__places", "__uid", "__ticket", "__frags")
+
+
+def unseen_content(
+    messages: DataFrame, history: DataFrame, out: str = "content_unseen", boilerplate: Boilerplate = Boilerplate()
+) -> DataFrame:
+    """Reduce new messages to the fragments that their tickets don't hold yet.
+
+    ``messages`` has one row per ``message_id``; ``history`` holds earlier
+    contents by ``ticket_id``. A fragment survives if it occurs neither in the
+    history, nor in an earlier message of the ticket (by ``sent_at``, then
+    ``message_id``), nor earlier in its own message. If none survive, the
+    content stays as it is. Also adds ``known_ticket``: whether the history has
+    the ticket. A message without ticket is a ticket of its own.
+    """
+    rows = messages.withColumns({
+        "content": F.coalesce("content", F.lit("")), "__ticket": _ticket_key("ticket_id", "message_id"),
+    }).withColumn("__frags", clean_fragments("content", boilerplate))
+    # Only tickets with new messages matter, however long the history is.
+    past = history.select("ticket_id", "content").join(messages.select("ticket_id").distinct(), "ticket_id", "left_semi")
+    new = rows.select("__ticket", F.lit(True).alias("__new"), "sent_at", "message_id",
+                      F.posexplode("__frags").alias("__pos", "__fragment"))
+    old = past.select(_ticket_key("ticket_id", "ticket_id").alias("__ticket"),
+                      F.explode(clean_fragments("content", boilerplate)).alias("__fragment")).withColumn("__new", F.lit(False))
+    first = (
+        new.unionByName(old, allowMissingColumns=True)
+        .groupBy("__ticket", _digest("__fragment").alias("__digest"))
+        .agg(F.min(F.struct("__new", "sent_at", "message_id", "__pos")).alias("first"))
+    )
+    kept = first.where("first.__new").groupBy("first.message_id").agg(
+        F.sort_array(F.collect_list("first.__pos")).alias("__places"))
+    known = past.select("ticket_id").distinct().withColumn("known_ticket", F.lit(True))
+    return (
+        rows.join(kept, "message_id", "left").join(known, "ticket_id", "left")
+        .withColumns({out: F.coalesce(_join_places("__places"), F.col("content")),
+                      "known_ticket": F.coalesce("known_ticket", F.lit(False))})
+        .drop("__places", "__ticket", "__frags")
+    )
 
 
 def reply_dedup_stats(prepared: DataFrame, boilerplate: Boilerplate = Boilerplate()) -> DataFrame:
