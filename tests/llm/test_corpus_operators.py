@@ -108,6 +108,23 @@ def test_edited_passages_are_found(spark):
     assert all(r.doc_id == r.item_id for r in found) and len(found) >= 0.9 * 60
 
 
+@pytest.mark.parametrize("edits", ["add", "drop", "change", "add drop change"])
+def test_passages_at_the_limit_are_all_found(edits):
+    rng = random.Random(7)
+    items = [(i, " ".join(f"w{rng.randint(0, 3000)}" for _ in range(rng.randint(8, 60)))) for i in range(200)]
+    docs = []
+    for _, text in items:
+        words = text.split()
+        for _ in range(len(words) // 5):
+            at, edit = rng.randrange(1, len(words) - 1), rng.choice(edits.split())
+            words[at:at + (edit != "add")] = [] if edit == "drop" else ["other"]
+        docs.append("before it " + " ".join(words) + " and after" * 20)
+    found = list(decontaminate.PassageIndex(items, 0.8).search(docs))
+    assert [(text, item) for text, item, _, _ in found] == [(i, i) for i in range(200)]
+    # Words added after the first one can make a later run the closest.
+    assert all(max(n, abs(first - 2)) <= len(items[i][1].split()) // 5 for _, i, n, first in found)
+
+
 def test_edit_distance():
     def plain(a, b):
         row = list(range(len(b) + 1))

@@ -1,11 +1,10 @@
 """Find benchmark passages in documents, word edits included.
 
-A random walk over a passage's words turns edit distance into Hamming distance:
-it writes down the word it stands on and goes on by one or stays, as a hash of
-the step and the word decides. Copies with a few words added, lost or changed
-soon walk in step again, so a few sampled places of the walk are likely to
-agree. Windows of the size of an item are hashed by several such samples, and
-every item that shares one is compared with the window by exact edit distance.
+A passage with at most k words added, lost or changed still has one of any
+k + 1 separate pieces of its item unchanged, and at most k words away from its
+old place. So every place where a document holds a piece of an item is looked
+up, and the item is compared with the words around it by exact edit distance.
+No copy within the limit is missed.
 """
 
 from __future__ import annotations
@@ -22,8 +21,8 @@ from pyspark.sql import functions as F
 from tiercast.llm.shared import documents, slices
 from tiercast.session import read_table
 
-#: Walks per window, places sampled from each, and benchmark items looked up in one pass.
-WALKS, PLACES, BLOCK = 10, 2, 20_000
+#: Benchmark items looked up in one pass.
+BLOCK = 20_000
 #: Items with fewer words are common phrases rather than passages.
 LEAST_WORDS = 8
 PLAIN = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
@@ -34,21 +33,42 @@ def words_of(text: str) -> list[bytes]:
     return text.lower().encode("utf-8", "replace").translate(PLAIN).split()
 
 
-def edit_distance(a: list[int], b: list[int]) -> int:
-    """Words to add, drop or change to turn ``a`` into ``b``; a column of the table is one pair of bit sets."""
+def edit_distances(a: list[int], b: list[int], anywhere: bool = False) -> list[int]:
+    """Words to add, drop or change to turn ``a`` into the first 0, 1, 2, ... words of ``b``.
+
+    With ``anywhere``, into the closest run of words that ends there. A column
+    of the table is one pair of bit sets.
+    """
     places: dict[int, int] = {}
     for i, word in enumerate(a):
         places[word] = places.get(word, 0) | 1 << i
     full = (1 << len(a)) - 1
-    up, down, distance, last = full, 0, len(a), 1 << len(a) >> 1
+    up, down, distance, last, first = full, 0, len(a), 1 << len(a) >> 1, int(not anywhere)
+    out = [distance]
     for word in b:
         same = places.get(word, 0)
         diagonal = (((same & up) + up) ^ up) | same | down
         right, left = down | ~(diagonal | up) & full, up & diagonal
         distance += bool(right & last) - bool(left & last)
-        right = (right << 1 | 1) & full
+        out.append(distance)
+        right = (right << 1 | first) & full
         up, down = (left << 1 | ~(diagonal | right)) & full, right & diagonal
-    return distance
+    return out
+
+
+def edit_distance(a: list[int], b: list[int]) -> int:
+    """Words to add, drop or change to turn ``a`` into ``b``."""
+    return edit_distances(a, b)[-1]
+
+
+def closest_run(item: list[int], words: list[int]) -> tuple[int, int]:
+    """Edits between ``item`` and the run of ``words`` closest to it, and where that run starts."""
+    distances = edit_distances(item, words, anywhere=True)
+    edits = min(distances)
+    end = distances.index(edits)
+    back = edit_distances(item[::-1], words[max(0, end - len(item) - edits):end][::-1])
+    # Of equally close runs, the one nearest to the item's size.
+    return edits, end - min((i for i, d in enumerate(back) if d == edits), key=lambda i: abs(i - len(item)))
 
 
 class PassageIndex:
@@ -56,87 +76,90 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int, str]], similarity: float):
         self.known: dict[bytes, int] = {}
-        self.ids, self.items = [], []
+        self.ids, self.items, limits = [], [], []
+        pieces: dict[int, list[tuple[int, int, int]]] = {}
         for item_id, text in items:
             words = words_of(text or "")
             if len(words) >= LEAST_WORDS:
+                allowed = int((1 - similarity) * len(words) + 1e-9)
+                size = max(1, len(words) // (allowed + 1))
+                numbers = [self.known.setdefault(w, len(self.known) + 1) for w in words]
+                keys = self._keys(np.array(numbers, dtype=np.int64), size)[::size][:allowed + 1]
+                pieces.setdefault(size, []).extend((key, len(self.items), i * size) for i, key in enumerate(keys.tolist()))
                 self.ids.append(item_id)
-                self.items.append([self.known.setdefault(w, len(self.known) + 1) for w in words])
-        self.allowed = {n: int((1 - similarity) * n + 1e-9) for n in {len(x) for x in self.items}}
-        self.size = len(self.known) + 1
-        self.pairs = np.unique(np.array([a * self.size + b for x in self.items for a, b in zip(x, x[1:], strict=False) if a != b], dtype=np.int64))
-        #: Neighbouring unequal words that any match of an item of this size keeps; an edit breaks two pairs at most.
-        self.least = {n: max(1, min(sum(a != b for a, b in zip(x, x[1:], strict=False)) for x in self.items if len(x) == n) - 2 * allowed)
-                      for n, allowed in self.allowed.items()}
-        rng = np.random.default_rng(11)
-        steps = 2 * max(self.allowed, default=1)
-        self.odd, self.plus = rng.integers(0, 1 << 64, (2, steps, WALKS, 1), dtype=np.uint64)
-        self.places = rng.random((PLACES, WALKS, 1))
-        sizes = np.array([len(x) for x in self.items], dtype=np.int64)
-        flat = np.array([w for x in self.items for w in x], dtype=np.int64)
-        self.buckets: list[dict[tuple[int, int], list[int]]] = []
-        for keys in self._keys(flat, np.cumsum(sizes) - sizes, sizes) if self.items else ():
-            self.buckets.append({})
-            for item, key in enumerate(zip(sizes.tolist(), keys.tolist(), strict=True)):
-                self.buckets[-1].setdefault(key, []).append(item)
-
-    def _keys(self, flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """For every walk, the sampled places of its path through each window."""
-        sampled = (self.places * 2 * sizes).astype(np.int64)
-        at, key = np.zeros((2, WALKS, len(starts)), dtype=np.int64)
-        for step in range(int(sampled.max(initial=-1)) + 1):
-            word = np.where(at < sizes, flat[np.minimum(starts + at, len(flat) - 1)], 0)
-            key = np.where((sampled == step).any(axis=0), key * 1_000_003 + word, key)
-            at += ((word.astype(np.uint64) * self.odd[step] + self.plus[step]) >> np.uint64(63)).astype(np.int64)
+                self.items.append(numbers)
+                limits.append(allowed)
+        self.sizes, self.allowed = np.array([len(x) for x in self.items], dtype=np.int64), np.array(limits, dtype=np.int64)
+        self.words = [frozenset(x) for x in self.items]
+        #: Piece size -> keys in order, with the item of each and its place there.
+        self.pieces = {size: np.array(sorted(found), dtype=np.int64).T for size, found in pieces.items()}
+
+    @staticmethod
+    def _keys(flat: np.ndarray, size: int) -> np.ndarray:
+        """A hash of every run of ``size`` words."""
+        n = len(flat) - size + 1
+        key = np.zeros(max(n, 0), dtype=np.int64)
+        for i in range(size if n > 0 else 0):
+            key = key * 0x9E3779B97F4A7C1 + flat[i:i + n]
         return key
 
     def search(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
-        """(text, item, edits, first word) of the closest window for each text and item that it holds."""
+        """(text, item, edits, first word) of the closest run of words for each text and item that it holds."""
         if not self.items:
             return
         parts = [words_of(t) for t in texts]
-        stops = np.cumsum([len(p) + 1 for p in parts])
+        lengths = np.array([len(p) for p in parts], dtype=np.int64)
+        stops = np.cumsum(lengths + 1)
         flat = np.zeros(stops[-1], dtype=np.int64)
         get = self.known.get
         for words, stop in zip(parts, stops.tolist(), strict=True):
             flat[stop - 1 - len(words):stop - 1] = np.fromiter(map(get, words, repeat(0)), np.int64, len(words))
-        both = np.flatnonzero((flat[:-1] > 0) & (flat[1:] > 0) & (flat[:-1] != flat[1:]))
-        key = flat[both] * self.size + flat[both + 1]
-        shared = np.isin(key, self.pairs)
-        in_pairs, in_words = np.zeros((2, len(flat) + max(self.allowed) + 1), dtype=np.int32)
-        in_pairs[both[shared] + 1] = 1
-        in_words[np.flatnonzero(flat) + 1] = 1
-        in_pairs, in_words = np.cumsum(in_pairs, dtype=np.int32), np.cumsum(in_words, dtype=np.int32)
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        windows = []
-        for n, allowed in self.allowed.items():
-            # Most windows lack words or pairs of neighbours that every match keeps.
-            starts = np.flatnonzero((in_words[n:n + len(flat)] - in_words[:len(flat)] >= n - allowed)
-                                    & (in_pairs[n - 1:n - 1 + len(flat)] - in_pairs[:len(flat)] >= self.least[n]))
-            windows.append((starts, np.full(len(starts), n)))
-        every, sizes = (np.concatenate(x) for x in zip(*windows, strict=True))
-        for run in range(0, len(every), 20_000):
-            starts, own = every[run:run + 20_000], sizes[run:run + 20_000]
-            hits = {(at, item) for table, keys in zip(self.buckets, self._keys(flat, starts, own), strict=True)
-                    for at, n, key in zip(starts.tolist(), own.tolist(), keys.tolist(), strict=True) for item in table.get((n, key), ())}
-            for at, item in hits:
-                text, n = int(np.searchsorted(stops, at, side="right")), len(self.items[item])
-                end = int(stops[text]) - 1
-                edits = edit_distance(self.items[item], flat[at:min(at + n, end)].tolist())
-                if edits <= self.allowed[n]:
-                    found = (edits, at - end + len(parts[text]))
-                    best[text, item] = min(best.get((text, item), found), found)
+        for text, item, low, high in self._stretches(flat, stops, lengths):
+            words, allowed = flat[low:high].tolist(), int(self.allowed[item])
+            # An edit takes away one of the item's words at most.
+            if len(self.words[item].intersection(words)) < len(self.words[item]) - allowed:
+                continue
+            edits, first = closest_run(self.items[item], words)
+            if edits <= allowed:
+                found = (edits, low + first - int(stops[text]) + 1 + len(parts[text]))
+                best[text, item] = min(best.get((text, item), found), found)
         for (text, item), (edits, first) in sorted(best.items()):
             yield text, item, edits, first
 
+    def _stretches(self, flat: np.ndarray, stops: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, start, end) of the words around known pieces; for one item, those that overlap come as one."""
+        for size, (keys, items, offsets) in self.pieces.items():
+            own = self._keys(flat, size)
+            first = np.searchsorted(keys, own)
+            places = np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == own)
+            first, counts = first[places], np.searchsorted(keys, own[places], side="right") - first[places]
+            # A piece that many items share is looked at in parts of bounded size.
+            part = np.cumsum(counts) // 1_000_000
+            for cut in np.split(np.arange(len(places)), np.flatnonzero(np.diff(part)) + 1):
+                n = counts[cut]
+                piece = np.repeat(first[cut] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                at, item = np.repeat(places[cut], n), items[piece]
+                text = np.searchsorted(stops, at, side="right")
+                end, start, allowed = stops[text] - 1, at - offsets[piece], self.allowed[item]
+                low = np.maximum(start - allowed, end - lengths[text])
+                high = np.minimum(start + self.sizes[item] + allowed, end)
+                order = np.lexsort((low, item, text))
+                text, item, low, high = (x[order] for x in (text, item, low, high))
+                new = np.ones(len(text) + 1, dtype=bool)
+                new[1:-1] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (low[1:] > high[:-1])
+                heads, tails = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+                yield from zip(text[heads].tolist(), item[heads].tolist(), low[heads].tolist(), high[tails].tolist(), strict=True)
+
 
 def find_passages(df: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Benchmark items found in ``df`` (doc_id, text): doc_id, item_id, edits, similarity, first_word.
 
-    An item is found where a window of its size differs in at most
-    ``1 - similarity`` of its words. Items go through the documents in blocks
-    of bounded size, so a benchmark of any size fits. Null and empty texts hold
-    nothing; items under eight words are too common to tell, and are not sought.
+    An item is found where some run of words differs from it by at most
+    ``1 - similarity`` of the item's words added, lost or changed; the closest
+    run counts. Items go through the documents in blocks of bounded size, so a
+    benchmark of any size fits. Null and empty texts hold nothing; items under
+    eight words are too common to tell, and are not sought.
     """
     spark = df.sparkSession
     schema = "doc_id long, item_id long, edits int, similarity double, first_word int"
@@ -166,5 +189,5 @@ def find_passages(df: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every benchmark passage that a document holds, exactly or with a few words changed."""
+    """Every benchmark passage that a document holds, exactly or with a few words added, lost or changed."""
     return find_passages(documents(spark, folder), read_table(spark, folder, "benchmark"))
