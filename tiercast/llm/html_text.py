@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,11 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strike strong sub sup time tt u var".split())
 #: Tags whose text is never part of the article.
-APART = frozenset("nav header footer aside form button select menu dialog iframe object figcaption head".split())
-#: Words in class, id or role that name such parts.
+APART = frozenset("nav header footer aside button select menu dialog iframe object head".split())
+APART_ALWAYS = -1
+#: Tags that their own names never set apart.
+UNNAMED = frozenset("html body main article".split())
+#: Words in class, id or role that name parts beside the article.
 ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|legal"
     r"|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|reply|search|share|sidebar|social|sponsor\w*"
@@ -41,37 +46,39 @@ ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 
-def text_blocks(page: str) -> list[tuple[str, str, bool]]:
-    """Blocks of text in page order: path of tags, text with single spaces, and whether the page sets it apart."""
-    blocks, held = [], []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path of block tags, set apart
-    where = stack[0]
+def text_blocks(page: str) -> list[tuple[str, str]]:
+    """Blocks of text in page order, without what the page sets apart: path of tags, text with single spaces.
 
-    def flush() -> None:
-        if held:
-            text = " ".join(html.unescape("".join(held)).split())
-            held.clear()
-            if text:
-                blocks.append((where[1], text, where[2]))
+    A form or an element with a telling name is set apart unless it holds the
+    page's main part or first article (later ones may be comments) or, on a
+    page that marks neither, over half of the text: names also describe
+    layouts, and some pages are one form. A named word within a sentence stays
+    in it.
+    """
+    pieces: list[tuple[int, str, int, str]] = []  # block, path of block tags, mark, text
+    block, articles, main = 0, 0, []
+    # Marks number the main parts and the elements that may be set apart, 0 being the page:
+    # the mark around each, the length of its text, whether it stays.
+    around, sizes, stays = [0], [0], [True]
+    stack: list[tuple[str, str, int]] = [("", "", 0)]  # tag, path of block tags, mark or APART_ALWAYS
 
     for m in TOKEN.finditer(page):
         text, tag = m[5], m[3]
         if text is not None:
-            if not held:
-                where = next(s for s in reversed(stack) if s[0] not in INLINE)
-                if stack[-1][2]:
-                    where = (where[0], where[1], True)
-            held.append(text)
+            _, path, mark = stack[-1]
+            if mark != APART_ALWAYS:
+                pieces.append((block, path, mark, text))
+                sizes[mark] += len(text.strip())
             continue
         if tag is None:
             continue  # comments, scripts and declarations leave no gap
         tag = tag.lower()
-        if tag == "br" and held:
-            held.append(" ")
+        if tag == "br" and stack[-1][2] != APART_ALWAYS:
+            pieces.append((block, *stack[-1][1:], " "))
         if tag in VOID and tag != "hr":
             continue
         if tag not in INLINE:
-            flush()
+            block += 1
         if tag == "hr":
             continue
         if m[2]:
@@ -89,11 +96,39 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
                     break
         elif tag in ENDS and stack[-1][0] in ENDS[tag]:
             stack.pop()
-        names = " ".join(next(filter(None, n), "") for n in NAMES.findall(m[4])) if "=" in m[4] else ""
-        apart = stack[-1][2] or tag in APART or bool(names and ASIDE.search(names))
-        path = stack[-1][1] if tag in INLINE else f"{stack[-1][1]}/{tag}"
-        stack.append((tag, path, apart))
-    flush()
+        _, path, mark = stack[-1]
+        if tag == "body":
+            mark = max(mark, 0)  # the end tag of the head may be left out
+        if mark != APART_ALWAYS:
+            articles += tag == "article"
+            is_main = tag == "main" or tag == "article" and articles == 1
+            names = " ".join(next(filter(None, n), "") for n in NAMES.findall(m[4])) if "=" in m[4] and tag not in UNNAMED else ""
+            if tag in APART:
+                mark = APART_ALWAYS
+            elif is_main or tag == "form" or names and ASIDE.search(names):
+                around.append(mark)
+                sizes.append(0)
+                stays.append(is_main)
+                mark = len(around) - 1
+                if is_main:
+                    main.append(mark)
+        stack.append((tag, path if tag in INLINE else f"{path}/{tag}", mark))
+    for i in range(len(around) - 1, 0, -1):
+        sizes[around[i]] += sizes[i]
+    main = [i for i in main if sizes[i]]
+    for i in main:
+        while i and not (stays[around[i]] and stays[i]):
+            stays[i] = True
+            i = around[i]
+    for i in range(1, len(around)):
+        stays[i] = stays[around[i]] and (stays[i] or not main and 2 * sizes[i] > sizes[0])
+    blocks = []
+    for _, own in groupby(pieces, key=itemgetter(0)):
+        own = list(own)
+        if any(stays[mark] and text.strip() for _, _, mark, text in own):
+            text = " ".join(html.unescape("".join(p[3] for p in own)).split())
+            if text:
+                blocks.append((own[0][1], text))
     return blocks
 
 
@@ -109,7 +144,7 @@ def main_text(page: str, share: float = 0.1) -> str:
     Headings count with the text they stand over. ``share`` is the part of the
     page's best path that another path must reach to be kept.
     """
-    blocks = [(path, text) for path, text, apart in text_blocks(page) if not apart]
+    blocks = text_blocks(page)
     if not blocks:
         return ""
     paths, at = np.unique([path for path, _ in blocks], return_inverse=True)
