@@ -34,9 +34,11 @@ CLASSES = [
     ("entropy_base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-",
      rf"[A-Za-z0-9+/_-]{{{WINDOW},}}", 3.8),
 ]
-#: Candidates that are no secrets: no digit or no letter, UUIDs, paths of plain words, placeholders.
+#: Candidates that are no secrets: no digit or no letter, UUIDs, paths of plain words.
 ALLOWED = (r"^[^0-9]*$|^[^A-Za-z]*$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-           r"|^[/_-]*([A-Za-z]+|[0-9]+)([/_-]+([A-Za-z]+|[0-9]+))*[/_-]*$|(?i:example|sample|placeholder|x{6})")
+           r"|^[/_-]*([A-Za-z]+|[0-9]+)([/_-]+([A-Za-z]+|[0-9]+))*[/_-]*$")
+#: Words that mark a made-up key when they stand inside it, and plain words beside a key.
+PLACEHOLDER, PLAIN_WORD = "(?i:example|sample|placeholder|x{6})", "^([A-Z]?[a-z]+|[A-Z]+)$"
 
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 
@@ -110,6 +112,19 @@ def _random_stretch(candidate: Column, alphabet: str, least: float) -> Column:
     return F.aggregate(steps, start, slide, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
 
 
+def _is_allowed(candidate: Column) -> Column:
+    """Whether a candidate is no secret by its form, or a made-up key.
+
+    Placeholder words count where they stand inside the key: its longest part
+    that is no plain word. Names beside a key, as in ``data/sample/<key>``, say
+    nothing about it, nor does one made-up key about another.
+    """
+    parts = F.filter(F.split(candidate, "[^A-Za-z0-9]+"), lambda p: ~p.rlike(PLAIN_WORD))
+    longest = F.array_max(F.transform(parts, lambda p: F.struct(F.length(p).alias("size"), p.rlike(PLACEHOLDER).alias("marked"))))
+    other = F.exists(parts, lambda p: (F.length(p) >= WINDOW) & ~p.rlike(PLACEHOLDER))
+    return candidate.rlike(ALLOWED) | (candidate.rlike(PLACEHOLDER) & F.coalesce(longest["marked"], F.lit(True)) & ~other)
+
+
 def find_secrets(df: DataFrame, text: str = "text") -> DataFrame:
     """Add ``base_spans`` and ``spans`` to ``df``: arrays of (start, rank, end, kind).
 
@@ -137,10 +152,10 @@ def find_secrets(df: DataFrame, text: str = "text") -> DataFrame:
     for rank, (kind, alphabet, pattern, least) in enumerate(CLASSES, len(PATTERNS)):
         hits, spans = f"_hits_{kind}", f"_spans_{kind}"
         found = found.withColumn(hits, F.regexp_extract_all(whole, F.lit(pattern), F.lit(0)))
-        suspicious = F.exists(F.col(hits), lambda c: ~c.rlike(ALLOWED))
+        suspicious = F.exists(F.col(hits), lambda c: ~_is_allowed(c))
         placed = F.zip_with(F.col(hits), _located(whole, pattern, F.col(hits)), lambda c, p: F.struct(
             p["start"].alias("at"),
-            F.when(~c.rlike(ALLOWED), _random_stretch(c, alphabet, least)).alias("window")))
+            F.when(~_is_allowed(c), _random_stretch(c, alphabet, least)).alias("window")))
         found = found.withColumn(spans, F.when(suspicious, F.transform(
             F.filter(placed, lambda s: s["window"]["last"] > 0),
             lambda s: F.struct(
