@@ -31,9 +31,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without benchmark passages."""
-    found = decontaminate.find_passages(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
+def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str, short_items: bool = False) -> DataFrame:
+    """Documents without benchmark passages.
+
+    With ``short_items``, documents that hold an exact copy of an item under
+    eight words go too. One item such as "yes" would then empty the corpus, so
+    that is left to the caller.
+    """
+    benchmark = read_table(spark, folder, "benchmark")
+    found = decontaminate.find_passages(docs, benchmark, short_items=short_items).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -125,6 +125,18 @@ def test_passages_at_the_limit_are_all_found(edits):
     assert all(max(n, abs(first - 2)) <= len(items[i][1].split()) // 5 for _, i, n, first in found)
 
 
+def test_short_items_are_found_word_for_word(spark, tmp_path):
+    items = [(1, "What is two plus two?"), (2, "Yes"), (3, ""), (4, None), (5, "?!")]
+    docs = [(10, "He asked: what is TWO plus two"), (11, "what is two plus three"), (12, "what is"), (13, "two, yes"), (14, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame(docs, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    found = decontaminate.contaminated_documents(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [(10, 1, 0, 1.0, 2), (13, 2, 0, 1.0, 1)]
+    df = documents(spark, str(tmp_path))
+    left = [corpus_pipeline.drop_contaminated(spark, df, str(tmp_path), short_items=s).count() for s in (False, True)]
+    assert left == [5, 3]
+
+
 def test_edit_distance():
     def plain(a, b):
         row = list(range(len(b) + 1))

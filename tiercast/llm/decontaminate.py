@@ -23,7 +23,7 @@ from tiercast.session import read_table
 
 #: Benchmark items looked up in one pass.
 BLOCK = 20_000
-#: Items with fewer words are common phrases rather than passages.
+#: Items with fewer words may be common phrases; they are sought on request, and only as exact copies.
 LEAST_WORDS = 8
 PLAIN = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
 
@@ -74,14 +74,15 @@ def closest_run(item: list[int], words: list[int]) -> tuple[int, int]:
 class PassageIndex:
     """Finds the passages of a block of benchmark items in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], similarity: float):
+    def __init__(self, items: list[tuple[int, str]], similarity: float, short_items: bool = False):
         self.known: dict[bytes, int] = {}
         self.ids, self.items, limits = [], [], []
         pieces: dict[int, list[tuple[int, int, int]]] = {}
         for item_id, text in items:
             words = words_of(text or "")
-            if len(words) >= LEAST_WORDS:
-                allowed = int((1 - similarity) * len(words) + 1e-9)
+            is_short = len(words) < LEAST_WORDS
+            if words and (short_items or not is_short):
+                allowed = 0 if is_short else int((1 - similarity) * len(words) + 1e-9)
                 size = max(1, len(words) // (allowed + 1))
                 numbers = [self.known.setdefault(w, len(self.known) + 1) for w in words]
                 keys = self._keys(np.array(numbers, dtype=np.int64), size)[::size][:allowed + 1]
@@ -152,14 +153,15 @@ class PassageIndex:
                 yield from zip(text[heads].tolist(), item[heads].tolist(), low[heads].tolist(), high[tails].tolist(), strict=True)
 
 
-def find_passages(df: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
+def find_passages(df: DataFrame, benchmark: DataFrame, similarity: float = 0.8, short_items: bool = False) -> DataFrame:
     """Benchmark items found in ``df`` (doc_id, text): doc_id, item_id, edits, similarity, first_word.
 
     An item is found where some run of words differs from it by at most
     ``1 - similarity`` of the item's words added, lost or changed; the closest
     run counts. Items go through the documents in blocks of bounded size, so a
-    benchmark of any size fits. Null and empty texts hold nothing; items under
-    eight words are too common to tell, and are not sought.
+    benchmark of any size fits. Null and empty texts hold nothing. Items under
+    eight words may be common phrases: with ``short_items`` their exact copies,
+    word for word, are found too.
     """
     spark = df.sparkSession
     schema = "doc_id long, item_id long, edits int, similarity double, first_word int"
@@ -168,7 +170,7 @@ def find_passages(df: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
         shared = spark.sparkContext.broadcast(items)
 
         def search(batches):
-            index = PassageIndex(shared.value, similarity)
+            index = PassageIndex(shared.value, similarity, short_items)
             for batch in batches:
                 ids, at = batch.column("doc_id").to_pylist(), 0
                 for part in slices(batch.column("text")):
@@ -189,5 +191,9 @@ def find_passages(df: DataFrame, benchmark: DataFrame, similarity: float = 0.8)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every benchmark passage that a document holds, exactly or with a few words added, lost or changed."""
-    return find_passages(documents(spark, folder), read_table(spark, folder, "benchmark"))
+    """Every benchmark passage that a document holds, exactly or with a few words added, lost or changed.
+
+    Items under eight words are reported where they occur word for word; whether
+    such a short copy matters is up to the reader of the result.
+    """
+    return find_passages(documents(spark, folder), read_table(spark, folder, "benchmark"), short_items=True)
