@@ -25,10 +25,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    found = simhash.near_duplicates(docs)
-    others = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group of near-duplicates.
+
+    Ids may repeat or be null, so rows are told apart by a key of their own. It
+    is written down with them, as it could change if it were computed again.
+    """
+    rows = keep(docs.withColumn("_row_key", F.monotonically_increasing_id()), "near-duplicate-rows")
+    groups = simhash.near_duplicates(rows, doc_id="_row_key").select(F.col("doc_id").alias("_row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row_key"))["_row_key"]
+    kept = rows.select("_row_key", "doc_id").join(groups, "_row_key").groupBy("component_id").agg(first.alias("_row_key"))
+    return rows.join(kept, "_row_key", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str, short_items: bool = False) -> DataFrame:

@@ -166,6 +166,13 @@ def test_models_without_labels_score_alike(spark):
     assert [r.s for r in toxic] == [r.s for r in good] == [0.5, 0.5]
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    base = " ".join(f"w{i}" for i in range(300))
+    rows = [(5, base), (3, base + " tail"), (3, base), (None, base), (None, "only null ids"), (None, "only null ids"), (8, "alone"), (8, "same id, other text")]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA).repartition(3), "").collect()
+    assert Counter(r.doc_id for r in left) == Counter([3, None, 8, 8]) and len({r.text for r in left}) == 4
+
+
 def test_pipeline_stages(spark):
     docs = spark.read.parquet(f"{folder('sf0.001')}/documents.parquet")
     columns, before = docs.columns, docs.count()
