@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,6 +74,17 @@ def slices(texts: pa.Array, size: int = 2_000_000):
         yield run
 
 
+def text_runs(texts: pa.Array, size: int = 2_000_000):
+    """Parts of an Arrow array of texts, each of about ``size`` bytes; null texts come as ''."""
+    texts = texts.fill_null("")
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(ends, size + (ends[at - 1] if at else 0), side="right")))
+        yield texts.slice(at, end - at)
+        at = end
+
+
 def ordered_ranges(df: DataFrame, key: str) -> tuple[DataFrame, int]:
     """Deal rows into ranges of ``key`` (a bigint), each sorted, with its successor; null keys are left out.
 
