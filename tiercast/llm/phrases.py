@@ -34,7 +34,7 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 BREAK = b"\xff"
 TO_BREAK = bytes.maketrans(PIECE_ENDS, BREAK * len(PIECE_ENDS))
 #: Words whose suffixes are merged at once, and suffixes in one range, about.
-BLOCK, RANGE = 2_000_000, 4_000_000
+BLOCK, RANGE = 1_000_000, 2_000_000
 #: A suffix is dealt by hashes of its first words, so many bits each.
 ROUTED, BITS = 4, 15
 
@@ -137,7 +137,11 @@ def range_borders(texts: DataFrame, size: int = RANGE, sample: int = 20_000, ste
 
 
 def deal(batches, borders: np.ndarray, block: int = BLOCK) -> Iterator[pa.RecordBatch]:
-    """Merged suffixes of each range: its number, its words, the suffixes as numbers of those words, their counts."""
+    """Merged suffixes of each range: its number, its words, and how many suffixes follow.
+
+    These come as columns of their words' numbers, and then their counts. Being
+    sorted, they take about a quarter of the room when compressed.
+    """
     for names, codes in word_codes(batches, block):
         marks, words = route_marks(names), pa.array(names, pa.binary())
         for at in range(0, len(codes), block):
@@ -151,13 +155,13 @@ def deal(batches, borders: np.ndarray, block: int = BLOCK) -> Iterator[pa.Record
                 used[rows[own]] = True
                 used[0] = True
                 number = (np.cumsum(used) - 1).astype(np.int32)
+                packed = pa.compress(np.vstack([number[rows[own].T], sizes[own].astype(np.int32)]).tobytes(), "zstd", asbytes=True)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([k], pa.int32()), pa.array([words.filter(pa.array(used))], pa.list_(pa.binary())),
-                    pa.array([number[rows[own]].tobytes()], pa.binary()), pa.array([sizes[own].astype(np.int64).tobytes()], pa.binary()),
-                ], ["range_id", "words", "suffixes", "sizes"])
+                    pa.array([len(own)], pa.int32()), pa.array([packed], pa.binary())], ["range_id", "words", "n", "suffixes"])
 
 
-def frequent_prefixes(columns: list[np.ndarray], sizes: np.ndarray, least: int, cut: np.ndarray) -> Iterator[tuple[tuple[int, ...], int]]:
+def frequent_prefixes(columns: np.ndarray, sizes: np.ndarray, least: int, cut: np.ndarray) -> Iterator[tuple[tuple[int, ...], int]]:
     """Multikey three-way quicksort of pointers to suffixes: every prefix that occurs ``least`` times, and how often.
 
     ``cut`` tells for each suffix how many of its leading words also lead
@@ -193,13 +197,17 @@ def count_range(batches, borders: np.ndarray, least: int) -> Iterator[pa.RecordB
             ranges[row[0].as_py()].append(row[1:])
     for k in list(ranges):
         known: dict[bytes, int] = {}
-        rows, sizes = [], []
-        for words, packed, n in ranges.pop(k):
+        own, at = ranges.pop(k), 0
+        columns = np.empty((LONGEST, sum(n.as_py() for _, n, _ in own)), np.int32)
+        sizes = np.empty(columns.shape[1], np.int64)
+        while own:
+            words, n, packed = own.pop()
             number = np.array([known.setdefault(w, len(known)) for w in words.as_py()], np.int32)
-            rows.append(number[np.frombuffer(packed.as_py(), np.int32)].reshape(-1, LONGEST))
-            sizes.append(np.frombuffer(n.as_py(), np.int64))
-        rows, sizes = np.concatenate(rows), np.concatenate(sizes)
-        names = list(known)
+            n = n.as_py()
+            part = np.frombuffer(pa.decompress(packed.as_py(), 4 * n * (LONGEST + 1), "zstd"), np.int32).reshape(-1, n)
+            columns[:, at:at + n], sizes[at:at + n] = number[part[:-1]], part[-1]
+            at += n
+        rows, names = columns.T, list(known)
         # A prefix is whole here if all routes that begin like its own are.
         route, cut = routes(rows, route_marks(names)), np.zeros(len(rows), np.int8)
         low, high = borders[k - 1] if k else 0, borders[k] if k < len(borders) else 1 << ROUTED * BITS
@@ -211,7 +219,7 @@ def count_range(batches, borders: np.ndarray, least: int) -> Iterator[pa.RecordB
         for name, n in zip(names, np.bincount(rows[:, 0], sizes, len(names)).tolist(), strict=True):
             total[name.rpartition(b" ")[0]] += int(n)
         found = [(language, b"", 0, n) for language, n in total.items() if n]
-        for prefix, n in frequent_prefixes([np.ascontiguousarray(c) for c in rows.T], sizes, least, cut):
+        for prefix, n in frequent_prefixes(columns, sizes, least, cut):
             words = [names[i].rpartition(b" ") for i in prefix]
             found.append((words[0][0], b" ".join(w[2] for w in words), len(prefix), n))
         yield pa.RecordBatch.from_arrays(
@@ -229,7 +237,7 @@ def phrase_counts(df: DataFrame, least: int = 100, lang: str = "lang", text: str
     """
     texts = df.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     borders = np.array(range_borders(texts, size), np.int64)
-    dealt = texts.mapInArrow(lambda b: deal(b, borders, block), "range_id int, words array<binary>, suffixes binary, sizes binary")
+    dealt = texts.mapInArrow(lambda b: deal(b, borders, block), "range_id int, words array<binary>, n int, suffixes binary")
     parts = (dealt.repartitionById(len(borders) + 1, F.col("range_id"))
              .mapInArrow(lambda b: count_range(b, borders, least), "lang string, phrase string, n_words long, n long"))
     return parts.groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("n_words") == 0))
