@@ -137,13 +137,12 @@ def range_borders(texts: DataFrame, size: int = RANGE, sample: int = 20_000, ste
 
 
 def deal(batches, borders: np.ndarray, block: int = BLOCK) -> Iterator[pa.RecordBatch]:
-    """Merged suffixes of each range: its number, its words, and how many suffixes follow.
+    """Merged suffixes of each range: its number, how many suffixes and bytes follow, and these bytes, compressed.
 
-    These come as columns of their words' numbers, and then their counts. Being
-    sorted, they take about a quarter of the room when compressed.
+    They hold the suffixes as columns of word numbers, their counts, and the words.
     """
     for names, codes in word_codes(batches, block):
-        marks, words = route_marks(names), pa.array(names, pa.binary())
+        marks = route_marks(names)
         for at in range(0, len(codes), block):
             rows, sizes = merged(suffixes(codes, at, block), len(names))
             home = np.searchsorted(borders, routes(rows, marks), side="right")
@@ -155,10 +154,11 @@ def deal(batches, borders: np.ndarray, block: int = BLOCK) -> Iterator[pa.Record
                 used[rows[own]] = True
                 used[0] = True
                 number = (np.cumsum(used) - 1).astype(np.int32)
-                packed = pa.compress(np.vstack([number[rows[own].T], sizes[own].astype(np.int32)]).tobytes(), "zstd", asbytes=True)
+                numbers = np.vstack([number[rows[own].T], sizes[own].astype(np.int32)])
+                content = numbers.tobytes() + BREAK.join(names[i] for i in np.flatnonzero(used))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([k], pa.int32()), pa.array([words.filter(pa.array(used))], pa.list_(pa.binary())),
-                    pa.array([len(own)], pa.int32()), pa.array([packed], pa.binary())], ["range_id", "words", "n", "suffixes"])
+                    pa.array([k], pa.int32()), pa.array([len(own)], pa.int32()), pa.array([len(content)], pa.int64()),
+                    pa.array([pa.compress(content, "zstd", asbytes=True)], pa.binary())], ["range_id", "n", "size", "content"])
 
 
 def frequent_prefixes(columns: np.ndarray, sizes: np.ndarray, least: int, cut: np.ndarray) -> Iterator[tuple[tuple[int, ...], int]]:
@@ -194,17 +194,18 @@ def count_range(batches, borders: np.ndarray, least: int) -> Iterator[pa.RecordB
     ranges = defaultdict(list)
     for batch in batches:
         for row in zip(*batch.columns, strict=True):
-            ranges[row[0].as_py()].append(row[1:])
+            k, n, size, content = (x.as_py() for x in row)
+            ranges[k].append((n, size, content))
     for k in list(ranges):
         known: dict[bytes, int] = {}
         own, at = ranges.pop(k), 0
-        columns = np.empty((LONGEST, sum(n.as_py() for _, n, _ in own)), np.int32)
+        columns = np.empty((LONGEST, sum(n for n, _, _ in own)), np.int32)
         sizes = np.empty(columns.shape[1], np.int64)
         while own:
-            words, n, packed = own.pop()
-            number = np.array([known.setdefault(w, len(known)) for w in words.as_py()], np.int32)
-            n = n.as_py()
-            part = np.frombuffer(pa.decompress(packed.as_py(), 4 * n * (LONGEST + 1), "zstd"), np.int32).reshape(-1, n)
+            n, size, content = own.pop()
+            content = pa.decompress(content, size, "zstd", asbytes=True)
+            part = np.frombuffer(content, np.int32, n * (LONGEST + 1)).reshape(-1, n)
+            number = np.array([known.setdefault(w, len(known)) for w in content[part.nbytes:].split(BREAK)], np.int32)
             columns[:, at:at + n], sizes[at:at + n] = number[part[:-1]], part[-1]
             at += n
         rows, names = columns.T, list(known)
@@ -237,7 +238,7 @@ def phrase_counts(df: DataFrame, least: int = 100, lang: str = "lang", text: str
     """
     texts = df.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     borders = np.array(range_borders(texts, size), np.int64)
-    dealt = texts.mapInArrow(lambda b: deal(b, borders, block), "range_id int, words array<binary>, n int, suffixes binary")
+    dealt = texts.mapInArrow(lambda b: deal(b, borders, block), "range_id int, n int, size long, content binary")
     parts = (dealt.repartitionById(len(borders) + 1, F.col("range_id"))
              .mapInArrow(lambda b: count_range(b, borders, least), "lang string, phrase string, n_words long, n long"))
     return parts.groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("n_words") == 0))
