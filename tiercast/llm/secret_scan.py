@@ -34,9 +34,11 @@ CLASSES = [
     ("entropy_base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-",
      rf"[A-Za-z0-9+/_-]{{{WINDOW},}}", 3.8),
 ]
-#: Candidates that are no secrets: no digit or no letter, UUIDs, paths of plain words.
-ALLOWED = (r"^[^0-9]*$|^[^A-Za-z]*$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-           r"|^[/_-]*([A-Za-z]+|[0-9]+)([/_-]+([A-Za-z]+|[0-9]+))*[/_-]*$")
+#: Candidates that are no secrets: no digit or no letter, and UUIDs.
+ALLOWED = r"^[^0-9]*$|^[^A-Za-z]*$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
+#: What paths of plain words and numbers never have: a digit beside a letter, or other signs.
+#: Java's patterns recurse for each repeat of a group, so none is repeated without a bound here.
+MIXED = "[A-Za-z][0-9]|[0-9][A-Za-z]|[^A-Za-z0-9/_-]"
 #: Words that mark a made-up key when they stand inside it, and plain words beside a key.
 PLACEHOLDER, PLAIN_WORD = "(?i:example|sample|placeholder|x{6})", "^([A-Z]?[a-z]+|[A-Z]+)$"
 
@@ -122,7 +124,7 @@ def _is_allowed(candidate: Column) -> Column:
     parts = F.filter(F.split(candidate, "[^A-Za-z0-9]+"), lambda p: ~p.rlike(PLAIN_WORD))
     longest = F.array_max(F.transform(parts, lambda p: F.struct(F.length(p).alias("size"), p.rlike(PLACEHOLDER).alias("marked"))))
     other = F.exists(parts, lambda p: (F.length(p) >= WINDOW) & ~p.rlike(PLACEHOLDER))
-    return candidate.rlike(ALLOWED) | (candidate.rlike(PLACEHOLDER) & F.coalesce(longest["marked"], F.lit(True)) & ~other)
+    return candidate.rlike(ALLOWED) | ~candidate.rlike(MIXED) | (candidate.rlike(PLACEHOLDER) & F.coalesce(longest["marked"], F.lit(True)) & ~other)
 
 
 def find_secrets(df: DataFrame, text: str = "text") -> DataFrame:
