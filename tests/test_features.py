@@ -117,8 +117,7 @@ def test_logistic_regression_reaches_the_optimum(spark):
     v = fit_vocabulary(docs, "interaction_id", "text_combined")
     feat = v.weights(docs, "text_combined", TEXT_WEIGHTS)
     model = Cascade([LogisticLevel()], levels=["y2"]).fit(feat, v.size)
-    m = model.models["y2"].model
-    w, b = m.coefficientMatrix.toArray(), m.interceptVector.toArray()
+    w, b = model.models["y2"].weights, model.models["y2"].bias
     rows = feat.select("y2", f"{TEXT_WEIGHTS}.indices", f"{TEXT_WEIGHTS}.values").collect()
     x = _dense(rows, v.size)
     classes = model.labels["y2"]

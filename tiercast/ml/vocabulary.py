@@ -8,21 +8,21 @@ Two representations are offered:
 
 * long tables ``(doc, term, tf)`` and ``(doc, term, index, weight)`` for
   inspection and reports, and
-* a sparse ``VectorUDT`` column for models, computed row by row with no
-  shuffle: ``CountVectorizerModel`` counts the known terms, native array
-  functions apply sublinear tf, ``ElementwiseProduct`` the idf and
-  ``Normalizer`` the L2 normalisation.
+* a column of sparse weights for models, computed row by row with no shuffle:
+  ``CountVectorizerModel`` counts the known terms, native array functions
+  apply sublinear tf, idf and L2 normalisation.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors, VectorUDT
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tiercast.functions.text import fold_accents
 
@@ -130,29 +130,18 @@ class Vocabulary:
         model = CountVectorizerModel.from_vocabulary(self.terms, inputCol=tmp, outputCol=out)
         return model.transform(df.withColumn(tmp, terms(text))).drop(tmp)
 
-    def vectors(self, df: DataFrame, text: str, out: str) -> DataFrame:
-        """Add ``out``: the L2-normalised sublinear-tf x idf vector of each row.
-
-        Counting, idf scaling and normalisation are MLlib transformers; the
-        sublinear step rewrites the vector's values with native array functions.
-        """
-        tf, sub, scaled = "__tf", "__sub", "__scaled"
-        counted = self.tf_vectors(df, text, tf)
-        u = F.unwrap_udt(F.col(tf))
-        logged = counted.withColumn(
-            sub, to_vector(self.size, u["indices"], F.transform(u["values"], lambda v: F.lit(1.0) + F.log(v)))
-        )
-        idf = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol=sub, outputCol=scaled)
-        norm = Normalizer(p=2.0, inputCol=scaled, outputCol=out)
-        return norm.transform(idf.transform(logged)).drop(tf, sub, scaled)
-
     def weights(self, df: DataFrame, text: str, out: str) -> DataFrame:
-        """Add ``out`` = struct(indices, values) of TF-IDF weights per row."""
-        tmp = "__vec"
-        u = F.unwrap_udt(F.col(tmp))
-        return self.vectors(df, text, tmp).withColumn(
-            out, F.struct(u["indices"].alias("indices"), u["values"].alias("values"))
-        ).drop(tmp)
+        """Add ``out`` = struct(indices, values): the L2-normalised sublinear-tf x idf weights of each row."""
+        tf = "__tf"
+        # A literal that Spark folds into one constant array.
+        idf = F.split(F.lit(" ".join(map(repr, self.idf))), " ").cast("array<double>")
+        u = F.unwrap_udt(F.col(tf))
+        scaled = F.zip_with(u["indices"], u["values"], lambda i, n: (F.lit(1.0) + F.log(n)) * F.element_at(idf, i + 1))
+        norm = lambda w: F.sqrt(F.aggregate(w, F.lit(0.0), lambda total, x: total + x * x))
+        # The inner arrays hold one item each, so that weights and norm are computed once.
+        values = F.flatten(F.transform(F.transform(F.array(scaled), lambda w: F.struct(w.alias("w"), norm(w).alias("norm"))),
+                                       lambda s: F.transform(s["w"], lambda x: x / s["norm"])))
+        return self.tf_vectors(df, text, tf).withColumn(out, F.struct(u["indices"].alias("indices"), values.alias("values"))).drop(tf)
 
     def long_weights(self, df: DataFrame, doc: str, text: str) -> DataFrame:
         """One row per document and known term: term, index, weight."""
@@ -209,14 +198,11 @@ def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
 
 # ---------------------------------------------------------------- vectors
 
-_VECTOR_SCHEMA = T.StructType([T.StructField("v", VectorUDT())])
-
+def to_vector(size: int, indices: Column, values: Column) -> Column:
+    """Wrap indices and values into sparse ML vectors of ``size``; Arrow hands the arrays over as they are."""
+    @F.arrow_udf(VectorUDT())
+    def wrap(i: pa.Array, v: pa.Array) -> pa.Array:
+        kind, sizes = pa.array(np.zeros(len(i), np.int8)), pa.array(np.full(len(i), size, np.int32))
+        return pa.StructArray.from_arrays([kind, sizes, i, v], ["type", "size", "indices", "values"])
 
-def to_vector(size: Column | int, indices: Column, values: Column) -> Column:
-    """Wrap (size, indices, values) into a sparse ML vector, inside the JVM."""
-    s = F.lit(size) if isinstance(size, int) else size
-    sparse = F.struct(
-        F.lit(0).cast("byte").alias("type"), s.cast("int").alias("size"),
-        indices.cast("array<int>").alias("indices"), values.cast("array<double>").alias("values"),
-    )
-    return F.from_json(F.to_json(F.struct(sparse.alias("v"))), _VECTOR_SCHEMA).getField("v")
+    return wrap(indices.cast("array<int>"), values.cast("array<double>"))
