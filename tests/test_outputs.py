@@ -1,5 +1,6 @@
 """Write-once outputs: the merged predictions table and the scored CSV."""
 
+import os
 import tempfile
 
 import pytest
@@ -11,7 +12,8 @@ from tiercast.ml.levels import NaiveBayesLevel
 from tiercast.ml.vocabulary import fit_vocabulary, save_vocabulary
 from tiercast.plans import features
 from tiercast.plans.inbound import inbound
-from tiercast.plans.models import append_batch, batch_score, current_predictions
+from tiercast.plans.models import append_batch, batch_score, current_predictions, score_mismatches
+from tiercast.sources.commits import committed, read_committed, write_committed, write_pointer
 
 
 def _tmp():
@@ -51,3 +53,29 @@ def test_batch_score_writes_once_and_reads_back(spark):
         batch_score(spark, messages, f"{d}/vocab", f"{d}/cascade", f"{d}/predictions", key="nb")
     with pytest.raises(FileNotFoundError):
         batch_score(spark, messages, f"{d}/absent", f"{d}/cascade", f"{d}/other", key="nb")
+
+
+def test_a_crash_while_publishing_blocks_nothing(spark):
+    root = _tmp()
+    os.makedirs(f"{root}/_commits")
+    # Left behind by attempts that died: a half-written draft of the pointer, and data without one.
+    with open(f"{root}/_commits/.draft", "w") as f:
+        f.write('{"val')
+    spark.range(5).write.parquet(f"{root}/batch=1/attempt-dead")
+    first = write_committed(spark.range(3), root, "batch=1")
+    assert write_committed(spark.range(9), root, "batch=1") == first
+    assert not write_pointer(spark, f"{root}/_commits/batch=1", {"path": "other"})
+    assert committed(spark, root) == [("batch=1", first)] and read_committed(spark, root).count() == 3
+
+
+def test_a_changed_model_scores_differently(spark):
+    docs = features.documents(spark, folder("sf0.001"))
+    vocab = fit_vocabulary(docs, "interaction_id", "text_combined")
+    weighted = vocab.weights(docs, "text_combined", TEXT_WEIGHTS)
+    model = Cascade([NaiveBayesLevel()] * 3, balanced=False).fit(weighted, vocab.size)
+    path = f"{_tmp()}/scores"
+    model.predict(weighted).withColumnRenamed("text_combined", "text").drop(TEXT_WEIGHTS).write.parquet(path)
+    scores, n = spark.read.parquet(path), docs.count()
+    assert tuple(score_mismatches(scores, vocab, model).first()) == (n, 0)
+    other = Cascade([NaiveBayesLevel(smoothing=3.0)] * 3, balanced=False).fit(weighted, vocab.size)
+    assert score_mismatches(scores, vocab, other).first().mismatches > n / 2

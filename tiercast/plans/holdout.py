@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.operators import evaluation as ev
@@ -61,12 +61,14 @@ def error_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return sample
 
 
-def metrics_document(spark: SparkSession, folder: str) -> DataFrame:
+def metrics_document(spark: SparkSession, folder: str, model_paths: dict[str, str] | None = None) -> DataFrame:
     """One nested record per model, written as a JSON document with the data
-    profile of the labelled exports in the same folder (when they are there)."""
-    df = holdout(spark, folder)
+    profile of the labelled exports in the same folder (when they are there).
+
+    ``model_paths`` says where each model is saved; others have no path.
+    """
     out = run_folder(spark, "metrics_document")
-    doc = ev.metrics_document(df, F.concat(F.lit(f"{out}/models/"), F.col("model")))
+    doc = ev.metrics_document(holdout(spark, folder), _saved_at(model_paths))
     write_metrics_json(doc, _labelled_profile(spark, folder), out)
     return doc
 
@@ -113,10 +115,14 @@ def write_reports(df: DataFrame, out: str, profile: DataFrame | None = None, mod
     write_table(ev.chained_accuracy_breakdown(df).coalesce(1), f"{out}/chained_accuracy", fmt="csv")
     ev.confusion_matrix(df).write.mode("errorifexists").partitionBy("model", "level").parquet(f"{out}/confusion_matrices")
     write_table(ev.error_analysis(df).coalesce(1), f"{out}/error_analysis", fmt="csv")
+    write_metrics_json(ev.metrics_document(df, _saved_at(model_paths)), profile, out)
+
+
+def _saved_at(model_paths: dict[str, str] | None) -> Column:
     path = F.lit(None).cast("string")
     for model, saved in (model_paths or {}).items():
         path = F.when(F.col("model") == model, F.lit(saved)).otherwise(path)
-    write_metrics_json(ev.metrics_document(df, path), profile, out)
+    return path
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,10 +43,15 @@ def prepared(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Training rows: root label present, texts blanked, labels trimmed, sentinel set."""
-    return prepared(spark, folder).select(
-        "ticket_id", "interaction_id", "summary", "content", "y1", "y2", "y3", "y4", "source_file"
-    )
+    """Training rows: root label present, texts blanked, labels trimmed, sentinel set.
+
+    Writes them and logs how many rows were dropped.
+    """
+    rows, report = prep.prepare_training_rows(ingested(spark, folder))
+    out = run_folder(spark, "prepared_rows")
+    write_table(rows.select("ticket_id", "interaction_id", "summary", "content", "y1", "y2", "y3", "y4", "source_file"), out)
+    report.log()
+    return spark.read.parquet(out)
 
 
 def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,14 +45,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a batch input at least one partition per core.
+    """Deal a batch input that comes from few files to all cores.
 
-    Large scans already have many partitions and are left alone; a small table
-    read from one file would otherwise run every later step in one task.
+    Scans of many files are left alone; a small table read from one file would
+    otherwise run every later step in one task. Only file names are looked at,
+    so nothing runs before its time.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if len(df._jdf.inputFiles()) < cores else df
