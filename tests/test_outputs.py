@@ -10,7 +10,8 @@ from tests.conftest import folder
 from tiercast.ml.cascade import TEXT_WEIGHTS, Cascade
 from tiercast.ml.levels import NaiveBayesLevel
 from tiercast.ml.vocabulary import fit_vocabulary, save_vocabulary
-from tiercast.plans import features
+from tiercast.operators import evaluation as ev
+from tiercast.plans import features, holdout
 from tiercast.plans.inbound import inbound
 from tiercast.plans.models import append_batch, batch_score, current_predictions, score_mismatches
 from tiercast.sources.commits import committed, read_committed, write_committed, write_pointer
@@ -79,3 +80,22 @@ def test_a_changed_model_scores_differently(spark):
     assert tuple(score_mismatches(scores, vocab, model).first()) == (n, 0)
     other = Cascade([NaiveBayesLevel(smoothing=3.0)] * 3, balanced=False).fit(weighted, vocab.size)
     assert score_mismatches(scores, vocab, other).first().mismatches > n / 2
+
+
+def test_report_files_hold_the_reports(spark):
+    df, out = spark.read.parquet(f"{folder('sf0.001')}/holdout_scores.parquet"), f"{_tmp()}/reports"
+    scores = holdout.write_reports(df, out, model_paths={"rf": "models/rf"})
+    assert sorted(scores.collect()) == sorted(ev.evaluation_table(df).collect())
+
+    def written(name, report):
+        back = spark.read.schema(report.schema).csv(f"{out}/{name}", header=True, escape='"', multiLine=True)
+        assert sorted(map(str, back.collect())) == sorted(map(str, report.collect()))
+
+    written("classification_reports", ev.classification_report(df))
+    written("chained_accuracy", ev.chained_accuracy_breakdown(df))
+    cells = spark.read.parquet(f"{out}/confusion_matrices").select("model", "level", "true_label", "pred_label", "count")
+    assert sorted(cells.collect()) == sorted(ev.confusion_matrix(df).collect())
+    assert spark.read.csv(f"{out}/error_analysis", header=True, escape='"', multiLine=True).count() == ev.error_analysis(df).count()
+    models = spark.read.json(f"{out}/metrics").first().models
+    assert (models.rf.model_artefact, models.rf.chained_accuracy) == ("models/rf", ev.chained_accuracy(df).where("model = 'rf'").first().chained_accuracy)
+    assert "model_artefact" not in models.lr.asDict() or models.lr.model_artefact is None

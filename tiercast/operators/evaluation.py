@@ -1,10 +1,10 @@
 """Evaluation of stored per-level predictions.
 
 Input is a wide table with, per level ``L``, columns ``L_true``, ``L_pred`` and
-``L_conf`` plus a ``model`` column. Most reports first turn it into a long form
-(one row per model, input row and level) and then aggregate; every aggregate is
-keyed by model and level (and class), so map-side partial aggregation keeps
-the shuffles small at any row count.
+``L_conf`` plus a ``model`` column. Reports that only count rows first reduce it
+to ``label_counts``: how often each combination of labels occurs per model. That
+table depends on the number of classes and not of rows, and can be passed to all
+these reports in place of the predictions, so that one scan feeds them all.
 """
 
 from __future__ import annotations
@@ -23,6 +23,18 @@ def _safe_div(num: Column, den: Column) -> Column:
     return F.when(den == 0, F.lit(0.0)).otherwise(num / den)
 
 
+def label_counts(df: DataFrame, levels=LEVELS) -> DataFrame:
+    """Rows (``n``) per model and combination of true and predicted labels; such a table comes back as it is."""
+    labels = [f"{lvl}_{side}" for lvl in levels for side in ("true", "pred")]
+    if set(df.columns) == {"model", *labels, "n"}:
+        return df
+    return df.groupBy("model", *labels).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _count_if(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("n")).otherwise(F.lit(0))).cast("bigint")
+
+
 # ---------------------------------------------------------------- chains
 
 def chain_columns(levels=LEVELS, missing: str = MISSING) -> dict[str, Column]:
@@ -63,20 +75,18 @@ def chained_accuracy_per_row(df: DataFrame, levels=LEVELS) -> DataFrame:
 def chained_accuracy(df: DataFrame, levels=LEVELS) -> DataFrame:
     """Mean chained accuracy and row count per model."""
     c = chain_columns(levels)
-    return df.groupBy("model").agg(
-        F.count(F.lit(1)).alias("rows"),
-        _r6(F.coalesce(F.avg(c["score"]), F.lit(0.0))).alias("chained_accuracy"),
-    )
+    return label_counts(df, levels).groupBy("model").agg(
+        F.sum("n").alias("rows"), _r6(F.sum(c["score"] * F.col("n")) / F.sum("n")).alias("chained_accuracy"))
 
 
 def chained_accuracy_breakdown(df: DataFrame, levels=LEVELS) -> DataFrame:
     """Per model and level: rows correct, broken here, broken earlier, not applicable."""
     c = chain_columns(levels)
-    states = df.select("model", *[c[f"__state_{lvl}"].alias(lvl) for lvl in levels])
+    states = label_counts(df, levels).select("model", "n", *[c[f"__state_{lvl}"].alias(lvl) for lvl in levels])
     stack = ", ".join(f"'{lvl}', `{lvl}`" for lvl in levels)
-    long = states.selectExpr("model", f"stack({len(levels)}, {stack}) as (level, state)")
+    long = states.selectExpr("model", "n", f"stack({len(levels)}, {stack}) as (level, state)")
     agg = long.groupBy("model", "level").agg(
-        *[F.count_if(F.col("state") == s).alias(name) for s, name in (
+        *[_count_if(F.col("state") == s).alias(name) for s, name in (
             ("correct", "correct"),
             ("broken_here", "broken_at_this_level"),
             ("broken_earlier", "broken_at_earlier_level"),
@@ -104,6 +114,12 @@ def long_predictions(df: DataFrame, levels=LEVELS, extra: tuple[str, ...] = ())
     return df.selectExpr("model", *extra, f"stack({len(levels)}, {stack}) as (level, true_label, pred_label, confidence)")
 
 
+def long_counts(df: DataFrame, levels=LEVELS) -> DataFrame:
+    """Label counts level by level, where the truth is present: model, level, truth, prediction, n."""
+    stack = ", ".join(f"'{lvl}', `{lvl}_true`, `{lvl}_pred`" for lvl in levels)
+    return applicable(label_counts(df, levels).selectExpr("model", "n", f"stack({len(levels)}, {stack}) as (level, true_label, pred_label)"))
+
+
 def applicable(long: DataFrame, missing: str = MISSING) -> DataFrame:
     """Rows whose truth at their level is present."""
     return long.filter(F.col("true_label") != F.lit(missing))
@@ -116,7 +132,7 @@ def model_levels(df: DataFrame, levels=LEVELS) -> DataFrame:
 
 
 def class_counts(long: DataFrame) -> DataFrame:
-    """Per model, level and class: actual rows, predicted rows, true positives.
+    """From long counts, per model, level and class: actual rows, predicted rows, true positives.
 
     Classes are the union of true and predicted labels; a class that is only
     predicted has actual = 0.
@@ -124,6 +140,7 @@ def class_counts(long: DataFrame) -> DataFrame:
     roles = long.select(
         "model",
         "level",
+        "n",
         F.explode(
             F.array(
                 F.struct(F.col("true_label").alias("cls"), F.lit(1).alias("a"), F.lit(0).alias("p"),
@@ -134,7 +151,7 @@ def class_counts(long: DataFrame) -> DataFrame:
         ).alias("r"),
     ).filter(F.col("r.cls").isNotNull())
     return roles.groupBy("model", "level", F.col("r.cls").alias("class")).agg(
-        F.sum("r.a").alias("actual"), F.sum("r.p").alias("predicted"), F.sum("r.tp").alias("tp")
+        *[F.sum(F.col(f"r.{role}") * F.col("n")).alias(name) for role, name in (("a", "actual"), ("p", "predicted"), ("tp", "tp"))]
     )
 
 
@@ -148,7 +165,8 @@ def _per_class_scores(counts: DataFrame) -> DataFrame:
 
 def per_label_metrics(df: DataFrame, levels=LEVELS) -> DataFrame:
     """Per model and level: rows, accuracy and macro precision, recall and F1."""
-    scores = _per_class_scores(class_counts(applicable(long_predictions(df, levels))))
+    df = label_counts(df, levels)
+    scores = _per_class_scores(class_counts(long_counts(df, levels)))
     agg = scores.groupBy("model", "level").agg(
         F.sum("actual").alias("n_rows"),
         F.sum("tp").alias("__tp"),
@@ -173,7 +191,8 @@ def classification_report(df: DataFrame, levels=LEVELS) -> DataFrame:
     The 'accuracy' row repeats the accuracy in every column, support included.
     Levels without rows are left out.
     """
-    scores = _per_class_scores(class_counts(applicable(long_predictions(df, levels))))
+    df = label_counts(df, levels)
+    scores = _per_class_scores(class_counts(long_counts(df, levels)))
     per_class = scores.select(
         "model", "level", "class", "precision", "recall", F.col("f1").alias("f1_score"),
         F.col("actual").cast("double").alias("support"),
@@ -214,8 +233,7 @@ def confusion_matrix(df: DataFrame, levels=LEVELS) -> DataFrame:
     The label set of a (model, level) is class-sized; its pairs are generated
     from that set, and the row counts come from one aggregate.
     """
-    long = applicable(long_predictions(df, levels))
-    counts = long.groupBy("model", "level", "true_label", "pred_label").agg(F.count(F.lit(1)).alias("count"))
+    counts = long_counts(df, levels).groupBy("model", "level", "true_label", "pred_label").agg(F.sum("n").alias("count"))
     labels = (
         counts.select("model", "level", F.explode(F.array("true_label", "pred_label")).alias("label"))
         .filter(F.col("label").isNotNull())
@@ -233,8 +251,7 @@ def confusion_matrix(df: DataFrame, levels=LEVELS) -> DataFrame:
 
 def confusion_top_pairs(df: DataFrame, top: int = 5, levels=LEVELS) -> DataFrame:
     """The ``top`` most frequent confusions per model and level, with their share of rows."""
-    long = applicable(long_predictions(df, levels))
-    counts = long.groupBy("model", "level", "true_label", "pred_label").agg(F.count(F.lit(1)).alias("count"))
+    counts = long_counts(df, levels).groupBy("model", "level", "true_label", "pred_label").agg(F.sum("n").alias("count"))
     n = F.sum("count").over(Window.partitionBy("model", "level"))
     off = counts.withColumn("__n", n).filter(
         (F.col("true_label") != F.col("pred_label")) | F.col("pred_label").isNull()
@@ -292,6 +309,7 @@ def error_analysis(df: DataFrame, per_model: int = 10, excerpt: int = 120, level
 
 def evaluation_table(df: DataFrame, levels=LEVELS) -> DataFrame:
     """Per model and level: macro scores with the model's chained accuracy."""
+    df = label_counts(df, levels)
     per = per_label_metrics(df, levels)
     chain = chained_accuracy(df, levels).select("model", "chained_accuracy")
     return per.join(chain, "model", "left").select(
@@ -302,6 +320,7 @@ def evaluation_table(df: DataFrame, levels=LEVELS) -> DataFrame:
 
 def metrics_document(df: DataFrame, artefact_path: Column | None = None, levels=LEVELS) -> DataFrame:
     """One nested record per model: chained accuracy, per-level metrics, model path."""
+    df = label_counts(df, levels)
     per = per_label_metrics(df, levels)
     order = F.array_position(F.array(*[F.lit(lvl) for lvl in levels]), F.col("level"))
     nested = per.groupBy("model").agg(
@@ -328,6 +347,7 @@ def metrics_document(df: DataFrame, artefact_path: Column | None = None, levels=
 
 def model_comparison(df: DataFrame, levels=LEVELS) -> DataFrame:
     """One row per model: chained accuracy and per-level accuracy and macro F1."""
+    df = label_counts(df, levels)
     per = per_label_metrics(df, levels)
     wide = per.groupBy("model").pivot("level", list(levels)).agg(
         F.first("accuracy").alias("accuracy"), F.first("macro_f1").alias("macro_f1")

@@ -103,19 +103,23 @@ def _beside(left: DataFrame, right: DataFrame) -> DataFrame:
 def evaluation_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluate every model and write class report, chain breakdown, confusion
     matrices, error sample and the metrics document."""
-    df = holdout(spark, folder)
-    out = run_folder(spark, "evaluation_reports")
-    write_reports(df, out)
-    return ev.evaluation_table(df)
+    return write_reports(holdout(spark, folder), run_folder(spark, "evaluation_reports"))
 
 
-def write_reports(df: DataFrame, out: str, profile: DataFrame | None = None, model_paths: dict[str, str] | None = None) -> None:
-    """The report files of an evaluation run, under ``out``; ``model_paths`` says where each model is saved."""
-    write_table(ev.classification_report(df).coalesce(1), f"{out}/classification_reports", fmt="csv")
-    write_table(ev.chained_accuracy_breakdown(df).coalesce(1), f"{out}/chained_accuracy", fmt="csv")
-    ev.confusion_matrix(df).write.mode("errorifexists").partitionBy("model", "level").parquet(f"{out}/confusion_matrices")
+def write_reports(df: DataFrame, out: str, profile: DataFrame | None = None, model_paths: dict[str, str] | None = None) -> DataFrame:
+    """Write the report files of an evaluation run under ``out``; returns the scores per model and level.
+
+    The predictions are read once for all reports that count rows, and once for
+    the error sample. ``model_paths`` says where each model is saved.
+    """
+    write_table(ev.label_counts(df), f"{out}/label_counts")
+    counts = df.sparkSession.read.parquet(f"{out}/label_counts")
+    write_table(ev.classification_report(counts).coalesce(1), f"{out}/classification_reports", fmt="csv")
+    write_table(ev.chained_accuracy_breakdown(counts).coalesce(1), f"{out}/chained_accuracy", fmt="csv")
+    ev.confusion_matrix(counts).write.mode("errorifexists").partitionBy("model", "level").parquet(f"{out}/confusion_matrices")
     write_table(ev.error_analysis(df).coalesce(1), f"{out}/error_analysis", fmt="csv")
-    write_metrics_json(ev.metrics_document(df, _saved_at(model_paths)), profile, out)
+    write_metrics_json(ev.metrics_document(counts, _saved_at(model_paths)), profile, out)
+    return ev.evaluation_table(counts)
 
 
 def _saved_at(model_paths: dict[str, str] | None) -> Column:
