@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from tiercast.llm.shared import slices
 from tiercast.session import read_table
 
+#: Attributes of a tag. A tag without an end stops at the next one, so that no text is read over and over.
+ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^<>])*+"""
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|textarea|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|textarea|title)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({ATTRIBUTES})(?:>|(?=<)|\Z)|<[!?][^<>]*>?|([^<]+|<)", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 
@@ -33,6 +35,12 @@ INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s s
 #: Tags whose text is never part of the article.
 APART = frozenset("nav header footer aside button select menu dialog iframe object head".split())
 APART_ALWAYS = -1
+ARTICLE = re.compile("/(?:article|main)(?:/|$)")
+#: Parts of the page's text proper, as against boxes that hold anything.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
+#: The end of a path below what holds the text: its last tag, with the lists or tables around it.
+LISTED = re.compile("(?:/(?:ul|ol|dl|li|table|thead|tbody|tfoot|tr))*/[^/]*(?:/a)?$")
+SENTENCES = frozenset("p h1 h2 h3 h4 h5 h6 blockquote".split())
 #: Tags that their own names never set apart.
 UNNAMED = frozenset("html body main article".split())
 #: Words in class, id or role that name parts beside the article.
@@ -46,16 +54,19 @@ ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 
-def text_blocks(page: str) -> list[tuple[str, str]]:
-    """Blocks of text in page order, without what the page sets apart: path of tags, text with single spaces.
+def text_blocks(page: str) -> list[tuple[str, str, bool]]:
+    """Blocks of text in page order, without what the page sets apart.
+
+    Each has its path of tags, its text with single spaces, and whether most of
+    it is links.
 
     A form or an element with a telling name is set apart unless it holds the
     page's main part or first article (later ones may be comments) or, on a
     page that marks neither, over half of the text: names also describe
     layouts, and some pages are one form. A named word within a sentence stays
-    in it.
+    in it. The header of an article holds its title and stays.
     """
-    pieces: list[tuple[int, str, int, str]] = []  # block, path of block tags, mark, text
+    pieces: list[tuple[int, str, int, str, bool]] = []  # block, path of block tags, mark, text, whether in a link
     block, articles, main = 0, 0, []
     # Marks number the main parts and the elements that may be set apart, 0 being the page:
     # the mark around each, the length of its text, whether it stays.
@@ -67,14 +78,14 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
         if text is not None:
             _, path, mark = stack[-1]
             if mark != APART_ALWAYS:
-                pieces.append((block, path, mark, text))
+                pieces.append((block, path, mark, text, any(s[0] == "a" for s in stack[-4:])))
                 sizes[mark] += len(text.strip())
             continue
         if tag is None:
             continue  # comments, scripts and declarations leave no gap
         tag = tag.lower()
         if tag == "br" and stack[-1][2] != APART_ALWAYS:
-            pieces.append((block, *stack[-1][1:], " "))
+            pieces.append((block, *stack[-1][1:], " ", False))
         if tag in VOID and tag != "hr":
             continue
         if tag not in INLINE:
@@ -103,7 +114,7 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
             articles += tag == "article"
             is_main = tag == "main" or tag == "article" and articles == 1
             names = " ".join(next(filter(None, n), "") for n in NAMES.findall(m[4])) if "=" in m[4] and tag not in UNNAMED else ""
-            if tag in APART:
+            if tag in APART and not (tag == "header" and ARTICLE.search(path)):
                 mark = APART_ALWAYS
             elif is_main or tag == "form" or names and ASIDE.search(names):
                 around.append(mark)
@@ -125,10 +136,11 @@ def text_blocks(page: str) -> list[tuple[str, str]]:
     blocks = []
     for _, own in groupby(pieces, key=itemgetter(0)):
         own = list(own)
-        if any(stays[mark] and text.strip() for _, _, mark, text in own):
+        if any(stays[mark] and text.strip() for _, _, mark, text, _ in own):
             text = " ".join(html.unescape("".join(p[3] for p in own)).split())
             if text:
-                blocks.append((own[0][1], text))
+                linked = sum(len(p[3].strip()) for p in own if p[4])
+                blocks.append((own[0][1], text, 2 * linked > sum(len(p[3].strip()) for p in own)))
     return blocks
 
 
@@ -147,20 +159,27 @@ def main_text(page: str, share: float = 0.1) -> str:
     blocks = text_blocks(page)
     if not blocks:
         return ""
-    paths, at = np.unique([path for path, _ in blocks], return_inverse=True)
+    # Links hang at paths of their own. Outside a marked article, they are text only in paragraphs and headings.
+    paths, at = np.unique([f"{path}/a" if linked else path for path, _, linked in blocks], return_inverse=True)
     stretches = np.bincount(at)
-    length = np.array([len(text) for _, text in blocks], dtype=float)
-    signs = np.array([len(PUNCTUATION.findall(text)) for _, text in blocks], dtype=float)
+    length = np.array([len(text) for _, text, _ in blocks], dtype=float)
+    signs = np.array([len(PUNCTUATION.findall(text)) for _, text, _ in blocks], dtype=float)
     fused = np.ones(len(blocks))
     for measure in (length, signs + 1):
         ratio = np.bincount(at, measure) / stretches
         fused *= _smooth(ratio[at])
     score = np.sqrt(np.bincount(at, fused) / stretches)
-    kept = score >= share * score.max()
-    # What shares the article's parent belongs to it: headings, short lists and closing lines.
-    homes = {p.rsplit("/", 1)[0] for p in paths[kept]}
-    return "\n\n".join(text for i, (path, text) in zip(at, blocks, strict=True)
-                       if kept[i] or any(path.startswith(f"{h}/") for h in homes if h.count("/") > 2))
+    is_menu = np.array([p.endswith("/a") and not ARTICLE.search(p) and p.split("/")[-2] not in SENTENCES for p in paths.tolist()])
+    kept = (score >= share * score.max()) & (~is_menu | is_menu.all())
+    # What shares the article's parent belongs to it: headings, lists of any length and closing lines.
+    # Beside an article that stands in the page's body itself, boxes and lists of links may be anything.
+    homes = {LISTED.sub("", p) for p in paths[kept].tolist()}
+    deep = tuple(f"{h}/" for h in homes if h.count("/") > 2)
+    top = next((f"{h}/" for h in homes if h.count("/") <= 2), None)
+    belongs = [p.startswith(deep) for p in paths.tolist()]
+    is_text = [top is not None and p.startswith(top) and p[len(top):].split("/", 1)[0] in TEXT_TAGS for p in paths.tolist()]
+    return "\n\n".join(text for i, (_, text, linked) in zip(at, blocks, strict=True)
+                       if kept[i] or belongs[i] or is_text[i] and not linked)
 
 
 def extract_main_text(page: Column) -> Column:
