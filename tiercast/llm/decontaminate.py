@@ -1,10 +1,12 @@
 """Find benchmark passages in documents, word edits included.
 
-A passage with at most k words added, lost or changed still has one of any
-k + 1 separate pieces of its item unchanged, and at most k words away from its
-old place. So every place where a document holds a piece of an item is looked
-up, and the item is compared with the words around it by exact edit distance.
-No copy within the limit is missed.
+A random walk over a passage's words turns edit distance into Hamming distance:
+it writes down the word it stands on and goes on by one or stays, as a hash of
+the step and the word decides. Copies with a few words added, lost or changed
+soon walk in step again, so a few sampled places of a walk are likely to agree.
+Windows of the size of an item are hashed by many such samples, and every item
+that shares one is compared with the words around the window by exact edit
+distance.
 """
 
 from __future__ import annotations
@@ -15,15 +17,18 @@ from itertools import batched, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.llm.shared import documents, slices
 from tiercast.session import read_table
 
-#: Benchmark items looked up in one pass.
-BLOCK = 20_000
-#: Items with fewer words may be common phrases; they are sought on request, and only as exact copies.
+#: Walks per window, places sampled from each, and benchmark items looked up in one pass.
+WALKS, PLACES, BLOCK = 20, 2, 20_000
+#: Pairs of neighbouring words are counted over runs of so many, to skip texts far from any item.
+RUN = 24
+#: Items with fewer words may be common phrases.
 LEAST_WORDS = 8
 PLAIN = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
 
@@ -74,36 +79,58 @@ def closest_run(item: list[int], words: list[int]) -> tuple[int, int]:
 class PassageIndex:
     """Finds the passages of a block of benchmark items in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], similarity: float, short_items: bool = False):
+    def __init__(self, items: list[tuple[int, str]], similarity: float, least_words: int = LEAST_WORDS):
         self.known: dict[bytes, int] = {}
-        self.ids, self.items, limits = [], [], []
-        pieces: dict[int, list[tuple[int, int, int]]] = {}
+        self.ids, self.items = [], []
         for item_id, text in items:
             words = words_of(text or "")
-            is_short = len(words) < LEAST_WORDS
-            if words and (short_items or not is_short):
-                allowed = 0 if is_short else int((1 - similarity) * len(words) + 1e-9)
-                size = max(1, len(words) // (allowed + 1))
-                numbers = [self.known.setdefault(w, len(self.known) + 1) for w in words]
-                keys = self._keys(np.array(numbers, dtype=np.int64), size)[::size][:allowed + 1]
-                pieces.setdefault(size, []).extend((key, len(self.items), i * size) for i, key in enumerate(keys.tolist()))
+            if len(words) >= max(1, least_words):
                 self.ids.append(item_id)
-                self.items.append(numbers)
-                limits.append(allowed)
-        self.sizes, self.allowed = np.array([len(x) for x in self.items], dtype=np.int64), np.array(limits, dtype=np.int64)
+                self.items.append([self.known.setdefault(w, len(self.known) + 1) for w in words])
         self.words = [frozenset(x) for x in self.items]
-        #: Piece size -> keys in order, with the item of each and its place there.
-        self.pieces = {size: np.array(sorted(found), dtype=np.int64).T for size, found in pieces.items()}
+        self.sizes = np.array([len(x) for x in self.items], dtype=np.int64)
+        self.allowed = ((1 - similarity) * self.sizes + 1e-9).astype(np.int64)
+        self.limits = dict(zip(self.sizes.tolist(), self.allowed.tolist(), strict=True))
+        flat = np.array([w for x in self.items for w in x], dtype=np.int64)
+        self.pairs = np.zeros(1 << 22, dtype=bool)
+        self.pairs[self._pair(flat[:-1], flat[1:])] = True
+        rng = np.random.default_rng(11)
+        self.odd, self.plus = rng.integers(0, 1 << 64, (2, 2 * int(self.sizes.max(initial=1)), WALKS, 1), dtype=np.uint64)
+        self.places = rng.random((PLACES, WALKS, 1))
+        keys = self._keys(flat, np.cumsum(self.sizes) - self.sizes, self.sizes)
+        #: For every walk the items in the order of their keys.
+        self.order = np.argsort(keys, axis=1, kind="stable")
+        self.keys = np.take_along_axis(keys, self.order, axis=1)
 
     @staticmethod
-    def _keys(flat: np.ndarray, size: int) -> np.ndarray:
-        """A hash of every run of ``size`` words."""
-        n = len(flat) - size + 1
-        key = np.zeros(max(n, 0), dtype=np.int64)
-        for i in range(size if n > 0 else 0):
-            key = key * 0x9E3779B97F4A7C1 + flat[i:i + n]
+    def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return (a * 0x9E3779B1 + b * 0x85EBCA77) >> 7 & (1 << 22) - 1
+
+    def _keys(self, flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For every walk, a hash of the size of each window and of the sampled places of its path through it."""
+        sampled = (self.places * 2 * sizes).astype(np.int64)
+        at, key = np.zeros((WALKS, len(starts)), dtype=np.int64), np.tile(sizes, (WALKS, 1))
+        for step in range(int(sampled.max(initial=-1)) + 1):
+            word = np.where(at < sizes, flat[np.minimum(starts + at, len(flat) - 1)], 0)
+            key = np.where((sampled == step).any(axis=0), key * 0x9E3779B97F4A7C1 + word, key)
+            at += ((word.astype(np.uint64) * self.odd[step] + self.plus[step]) >> np.uint64(63)).astype(np.int64)
         return key
 
+    def _windows(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and sizes of the windows that may match: the others lack words or pairs that every match keeps."""
+        far = max(max(self.limits), RUN) + 1
+        count = lambda is_known: np.concatenate([[0], np.cumsum(is_known, dtype=np.int32)])
+        in_words = count(np.append(flat > 0, np.zeros(far, bool)))
+        in_pairs = count(np.append((flat[:-1] > 0) & (flat[1:] > 0) & self.pairs[self._pair(flat[:-1], flat[1:])], np.zeros(far + 1, bool)))
+        # An edit breaks two pairs at most. Of a match's pairs, some run of RUN has at least its share.
+        least = {n: max(0, n - 1 - 2 * allowed) for n, allowed in self.limits.items()}
+        in_run = min(m if n <= RUN else -(-(m - (n - 1) % RUN) // ((n - 1) // RUN)) for n, m in least.items())
+        dense = count(np.append(in_pairs[RUN:RUN + len(flat)] - in_pairs[:len(flat)] >= in_run, np.zeros(far, bool)))
+        near = np.flatnonzero(dense[far:far + len(flat)] > dense[:len(flat)])
+        starts = [near[(in_words[near + n] - in_words[near] >= n - allowed) & (in_pairs[near + n - 1] - in_pairs[near] >= least[n])]
+                  for n, allowed in self.limits.items()]
+        return np.concatenate(starts), np.repeat(list(self.limits), [len(x) for x in starts])
+
     def search(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, edits, first word) of the closest run of words for each text and item that it holds."""
         if not self.items:
@@ -129,39 +156,37 @@ class PassageIndex:
             yield text, item, edits, first
 
     def _stretches(self, flat: np.ndarray, stops: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """(text, item, start, end) of the words around known pieces; for one item, those that overlap come as one."""
-        for size, (keys, items, offsets) in self.pieces.items():
-            own = self._keys(flat, size)
-            first = np.searchsorted(keys, own)
-            places = np.flatnonzero(keys[np.minimum(first, len(keys) - 1)] == own)
-            first, counts = first[places], np.searchsorted(keys, own[places], side="right") - first[places]
-            # A piece that many items share is looked at in parts of bounded size.
-            part = np.cumsum(counts) // 1_000_000
-            for cut in np.split(np.arange(len(places)), np.flatnonzero(np.diff(part)) + 1):
-                n = counts[cut]
-                piece = np.repeat(first[cut] - np.cumsum(n) + n, n) + np.arange(n.sum())
-                at, item = np.repeat(places[cut], n), items[piece]
-                text = np.searchsorted(stops, at, side="right")
-                end, start, allowed = stops[text] - 1, at - offsets[piece], self.allowed[item]
-                low = np.maximum(start - allowed, end - lengths[text])
-                high = np.minimum(start + self.sizes[item] + allowed, end)
-                order = np.lexsort((low, item, text))
-                text, item, low, high = (x[order] for x in (text, item, low, high))
-                new = np.ones(len(text) + 1, dtype=bool)
-                new[1:-1] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (low[1:] > high[:-1])
-                heads, tails = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
-                yield from zip(text[heads].tolist(), item[heads].tolist(), low[heads].tolist(), high[tails].tolist(), strict=True)
-
-
-def find_passages(df: DataFrame, benchmark: DataFrame, similarity: float = 0.8, short_items: bool = False) -> DataFrame:
+        """(text, item, start, end) of the words around windows that share a key with an item; overlapping ones come as one."""
+        every, sizes = self._windows(flat)
+        for run in range(0, len(every), 20_000):
+            starts = every[run:run + 20_000]
+            at, item = [], []
+            for keys, order, own in zip(self.keys, self.order, self._keys(flat, starts, sizes[run:run + 20_000]), strict=True):
+                first = np.searchsorted(keys, own)
+                n = np.searchsorted(keys, own, side="right") - first
+                at.append(np.repeat(starts, n))
+                item.append(order[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())])
+            at, item = np.unique(np.stack([np.concatenate(at), np.concatenate(item)]), axis=1)
+            text = np.searchsorted(stops, at, side="right")
+            end, allowed = stops[text] - 1, self.allowed[item]
+            low = np.maximum(at - allowed, end - lengths[text])
+            high = np.minimum(at + self.sizes[item] + allowed, end)
+            order = np.lexsort((low, item, text))
+            text, item, low, high = (x[order] for x in (text, item, low, high))
+            new = np.ones(len(text) + 1, dtype=bool)
+            new[1:-1] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (low[1:] > high[:-1])
+            heads, tails = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+            yield from zip(text[heads].tolist(), item[heads].tolist(), low[heads].tolist(), high[tails].tolist(), strict=True)
+
+
+def find_passages(df: DataFrame, benchmark: DataFrame, similarity: float = 0.8, least_words: int = LEAST_WORDS) -> DataFrame:
     """Benchmark items found in ``df`` (doc_id, text): doc_id, item_id, edits, similarity, first_word.
 
     An item is found where some run of words differs from it by at most
     ``1 - similarity`` of the item's words added, lost or changed; the closest
     run counts. Items go through the documents in blocks of bounded size, so a
-    benchmark of any size fits. Null and empty texts hold nothing. Items under
-    eight words may be common phrases: with ``short_items`` their exact copies,
-    word for word, are found too.
+    benchmark of any size fits. Null and empty texts hold nothing. Items with
+    fewer than ``least_words`` words may be common phrases and are not sought.
     """
     spark = df.sparkSession
     schema = "doc_id long, item_id long, edits int, similarity double, first_word int"
@@ -170,7 +195,7 @@ def find_passages(df: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
         shared = spark.sparkContext.broadcast(items)
 
         def search(batches):
-            index = PassageIndex(shared.value, similarity, short_items)
+            index = PassageIndex(shared.value, similarity, least_words)
             for batch in batches:
                 ids, at = batch.column("doc_id").to_pylist(), 0
                 for part in slices(batch.column("text")):
@@ -193,7 +218,32 @@ def find_passages(df: DataFrame, benchmark: DataFrame, similarity: float = 0.8,
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark passage that a document holds, exactly or with a few words added, lost or changed.
 
-    Items under eight words are reported where they occur word for word; whether
-    such a short copy matters is up to the reader of the result.
+    Items of any size are reported; whether a copy of a short one matters is up
+    to the reader of the result.
     """
-    return find_passages(documents(spark, folder), read_table(spark, folder, "benchmark"), short_items=True)
+    return find_passages(documents(spark, folder), read_table(spark, folder, "benchmark"), least_words=1)
+
+
+def holds_passage(benchmark: DataFrame, text: Column, similarity: float = 0.8, least_words: int = LEAST_WORDS) -> Column:
+    """Whether a text holds any item of ``benchmark``, as ``find_passages`` decides it; null texts hold none."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator()
+    context, held = benchmark.sparkSession.sparkContext, F.lit(False)
+    for block in batched(((r["item_id"], r["text"]) for r in items), BLOCK):
+        held |= _holds_any(context.broadcast(list(block)), similarity, least_words)(text)
+    return held
+
+
+def _holds_any(shared: Broadcast, similarity: float, least_words: int):
+    index = []  # built once in each task and kept for its later batches
+
+    @F.arrow_udf("boolean")
+    def search(texts: pa.Array) -> pa.Array:
+        if not index:
+            index.append(PassageIndex(shared.value, similarity, least_words))
+        out = []
+        for part in slices(texts):
+            found = {text for text, *_ in index[0].search(part)}
+            out += [i in found for i in range(len(part))]
+        return pa.array(out, pa.bool_())
+
+    return search
