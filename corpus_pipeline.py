@@ -37,24 +37,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return rows.join(kept, "_row_key", "left_semi").select(*docs.columns)
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str, short_items: bool = False) -> DataFrame:
-    """Documents without benchmark passages.
+def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str, least_words: int = decontaminate.LEAST_WORDS) -> DataFrame:
+    """Documents without benchmark passages of at least ``least_words`` words.
 
-    With ``short_items``, documents that hold an exact copy of an item under
-    eight words go too. One item such as "yes" would then empty the corpus, so
-    that is left to the caller.
+    Each row is judged by its text alone, whatever its id. One item such as
+    "yes" would empty the corpus, so shorter ones are left to the caller.
     """
-    benchmark = read_table(spark, folder, "benchmark")
-    found = decontaminate.find_passages(docs, benchmark, short_items=short_items).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return docs.where(~decontaminate.holds_passage(read_table(spark, folder, "benchmark"), F.col("text"), least_words=least_words))
 
 
 def black_out_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with every secret in their texts replaced by a mark."""
-    clean = secret_scan.find_secrets(docs).withColumn("text", secret_scan.redact(F.col("text"), F.col("spans")))
-    if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast("long"))
-    return clean.select(*docs.columns)
+    # Only the text goes through the scan, so that columns of any name come out as they were.
+    rows = secret_scan.find_secrets(docs.select("text", F.struct(*docs.columns).alias("row")))
+    clean = rows.select("row", secret_scan.redact(F.col("text"), F.col("spans")).alias("clean"))
+    new = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
+    return clean.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
