@@ -92,8 +92,14 @@ class PassageIndex:
         self.allowed = ((1 - similarity) * self.sizes + 1e-9).astype(np.int64)
         self.limits = dict(zip(self.sizes.tolist(), self.allowed.tolist(), strict=True))
         flat = np.array([w for x in self.items for w in x], dtype=np.int64)
-        self.pairs = np.zeros(1 << 22, dtype=bool)
-        self.pairs[self._pair(flat[:-1], flat[1:])] = True
+        #: For every hashed pair of neighbouring words, the item sizes that have it, as bits.
+        self.pairs = np.zeros(1 << 22, dtype=np.uint64)
+        self.bits = {n: np.uint64(i % 64) for i, n in enumerate(self.limits)}
+        owners = np.repeat(np.array([self.bits[n] for n in self.sizes.tolist()], dtype=np.uint64), self.sizes)
+        inside = np.ones(len(flat), dtype=bool)
+        inside[np.cumsum(self.sizes) - 1] = False
+        first = np.flatnonzero(inside)
+        np.bitwise_or.at(self.pairs, self._pair(flat[first], flat[first + 1]), np.uint64(1) << owners[first])
         rng = np.random.default_rng(11)
         self.odd, self.plus = rng.integers(0, 1 << 64, (2, 2 * int(self.sizes.max(initial=1)), WALKS, 1), dtype=np.uint64)
         self.places = rng.random((PLACES, WALKS, 1))
@@ -121,14 +127,19 @@ class PassageIndex:
         far = max(max(self.limits), RUN) + 1
         count = lambda is_known: np.concatenate([[0], np.cumsum(is_known, dtype=np.int32)])
         in_words = count(np.append(flat > 0, np.zeros(far, bool)))
-        in_pairs = count(np.append((flat[:-1] > 0) & (flat[1:] > 0) & self.pairs[self._pair(flat[:-1], flat[1:])], np.zeros(far + 1, bool)))
+        pairs = np.zeros(len(flat) + far, np.uint64)
+        both = np.flatnonzero((flat[:-1] > 0) & (flat[1:] > 0))
+        pairs[both] = self.pairs[self._pair(flat[both], flat[both + 1])]
+        in_pairs = count(pairs > 0)
         # An edit breaks two pairs at most. Of a match's pairs, some run of RUN has at least its share.
         least = {n: max(0, n - 1 - 2 * allowed) for n, allowed in self.limits.items()}
         in_run = min(m if n <= RUN else -(-(m - (n - 1) % RUN) // ((n - 1) // RUN)) for n, m in least.items())
         dense = count(np.append(in_pairs[RUN:RUN + len(flat)] - in_pairs[:len(flat)] >= in_run, np.zeros(far, bool)))
         near = np.flatnonzero(dense[far:far + len(flat)] > dense[:len(flat)])
-        starts = [near[(in_words[near + n] - in_words[near] >= n - allowed) & (in_pairs[near + n - 1] - in_pairs[near] >= least[n])]
-                  for n, allowed in self.limits.items()]
+        starts = []
+        for n, allowed in self.limits.items():
+            own = count(pairs >> self.bits[n] & np.uint64(1)) if len(near) else in_pairs
+            starts.append(near[(in_words[near + n] - in_words[near] >= n - allowed) & (own[near + n - 1] - own[near] >= least[n])])
         return np.concatenate(starts), np.repeat(list(self.limits), [len(x) for x in starts])
 
     def search(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
