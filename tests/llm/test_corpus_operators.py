@@ -187,11 +187,12 @@ def test_edit_distance():
         assert decontaminate.edit_distance(a, b) == plain(a, b)
 
 
-@pytest.mark.parametrize("job,label,least", [(toxicity.toxicity_scores, "toxic", 0.9), (quality.quality_scores, "quality", 0.85)])
-def test_held_out_accuracy(spark, job, label, least):
-    labels = spark.read.parquet(f"{folder('sf0.01')}/labels.parquet").select("doc_id", label)
-    rows = job(spark, folder("sf0.01")).join(labels, "doc_id").where("held_out").collect()
-    assert np.mean([r.predicted == r[label] for r in rows]) >= least
+@pytest.mark.parametrize("job,label", [(toxicity.toxicity_scores, "toxic"), (quality.quality_scores, "quality")])
+def test_held_out_recall_of_both_classes(spark, job, label):
+    labels = spark.read.parquet(f"{folder('sf0.1')}/labels.parquet").select("doc_id", label)
+    rows = job(spark, folder("sf0.1")).join(labels, "doc_id").where("held_out").collect()
+    for wanted in (0, 1):
+        assert np.mean([r.predicted == wanted for r in rows if r[label] == wanted]) >= 0.9
 
 
 def test_models_without_labels_score_alike(spark):

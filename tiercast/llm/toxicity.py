@@ -2,8 +2,10 @@
 
 Every n-gram of a text is a yes-or-no feature, scaled by its naive Bayes
 log-count ratio: how much more often toxic texts hold it than others do. A
-logistic regression on the scaled features gives the score. N-grams find
-insults inside longer words and in any language the labels cover.
+logistic regression on the scaled features gives the score. N-grams of up to
+eight characters find insults with any ending, in any language the labels
+cover, without taking their common syllables for insults. Both classes weigh
+the same in training, so that a language with few toxic examples still counts.
 """
 
 from __future__ import annotations
@@ -17,22 +19,20 @@ from tiercast.llm.shared import documents, keep, slices
 from tiercast.llm.training import held_out, labelled_sample
 from tiercast.session import read_table
 
-SIZES = (3, 4, 5)
-BITS = 20
-#: Labelled documents a model is fitted on, at most, and n-grams it keeps.
-SAMPLE, FEATURES = 6_000, 1 << 13
+SIZES = (4, 6, 8)
+BITS = 22
+#: Labelled documents a model is fitted on, at most, and n-grams it keeps. Many more n-grams would only recall single texts.
+SAMPLE, FEATURES = 6_000, 1 << 11
 
 
 def ngram_features(text: str) -> np.ndarray:
     """Hashed features of a text's character n-grams, each once; words are set apart by one space."""
     codes = np.frombuffer(f" {' '.join(text.lower().split())} ".encode("utf-32-le", "replace"), dtype=np.uint32)
-    found = []
-    for n in SIZES:
-        if len(codes) >= n:
-            h = np.full(len(codes) - n + 1, n, dtype=np.uint32)
-            for i in range(n):
-                h = (h ^ codes[i:len(codes) - n + 1 + i]) * np.uint32(0x9E3779B1)
-                h ^= h >> np.uint32(15)
+    found, h = [], np.zeros(len(codes), dtype=np.uint32)
+    for i in range(min(max(SIZES), len(codes))):  # hashes of i + 1 characters grow from those of i
+        h = (h[:len(codes) - i] ^ codes[i:]) * np.uint32(0x9E3779B1)
+        h ^= h >> np.uint32(15)
+        if i + 1 in SIZES:
             found.append(h >> np.uint32(32 - BITS))
     if not found:
         return np.zeros(0, dtype=np.uint32)
@@ -43,16 +43,17 @@ def ngram_features(text: str) -> np.ndarray:
     return every[last[every] == place]
 
 
-def _fit(rows: list[np.ndarray], toxic: np.ndarray, log_ratio: np.ndarray, ridge: float = 1e-4, rounds: int = 200) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a logistic regression on features scaled by ``log_ratio``."""
+def _fit(rows: list[np.ndarray], toxic: np.ndarray, log_ratio: np.ndarray, ridge: float = 1e-3, rounds: int = 200) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a logistic regression on features scaled by ``log_ratio``; both classes weigh the same."""
     sizes = np.array([len(r) for r in rows])
     flat, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), sizes)
     scale, n = log_ratio[flat], len(rows)
-    w, b = np.zeros(len(log_ratio)), float(np.log(toxic.mean() / (1 - toxic.mean())))
+    weight = np.where(toxic > 0, 0.5 / toxic.sum(), 0.5 / (n - toxic.sum()))
+    w, b = np.zeros(len(log_ratio)), 0.0
     m, v = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for step in range(1, rounds + 1):
         score = b + np.bincount(row, w[flat] * scale, minlength=n)
-        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic) / n
+        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic) * weight
         slope = np.append(np.bincount(flat, error[row] * scale, minlength=len(w)) + ridge * w, error.sum())
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
         move = 0.03 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
@@ -67,7 +68,7 @@ class ToxicityModel:
         self.parts = spark.sparkContext.broadcast((features, weights.astype(np.float32), intercept))
 
     def score(self, text: Column) -> Column:
-        """Probability that a text is toxic; null, empty and blank texts get the share of toxic texts as prior."""
+        """Probability that a text is toxic; null, empty and blank texts get what the model gives a text without known n-grams."""
         parts = self.parts
 
         @F.arrow_udf("double")
