@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.operators import evaluation as ev
+from tiercast.operators import reliability
 from tiercast.session import read_table, run_folder
 from tiercast.sources.labelled import write_table
 
@@ -156,6 +157,24 @@ def hierarchy_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return ev.hierarchy_consistency(holdout(spark, folder), prepared(spark, folder))
 
 
+def calibrated_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each stated confidence is right, per model and level, made monotonic.
+
+    The calibration is saved next to the counts, for ``reliability.calibrate`` to
+    apply to new predictions.
+    """
+    out = run_folder(spark, "calibration")
+    write_table(reliability.confidence_counts(holdout(spark, folder)), f"{out}/counts")
+    counts = spark.read.parquet(f"{out}/counts")
+    write_table(reliability.fit_calibration(counts), f"{out}/calibration")
+    return reliability.calibrate(counts, spark.read.parquet(f"{out}/calibration"))
+
+
+def accuracy_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Chained accuracy of each model, and differences between models, with 95% intervals."""
+    return reliability.accuracy_intervals(holdout(spark, folder))
+
+
 # ---------------------------------------------------------------- SQL statements
 # DuckDB statements over the ``holdout_scores`` table (as a view) that state
 # what the jobs above return; tests compare the jobs with them.
@@ -338,6 +357,21 @@ FROM ({_LONG_SQL}) WHERE t <> '__MISSING__' GROUP BY ALL
 
 UNION_MODEL_REPORTS_SQL = CHAINED_ACCURACY_BREAKDOWN_SQL
 
+# The best non-decreasing fit at a place is the highest, over all starts up to it, of
+# the lowest mean outcome from that start to any end from the place on.
+CALIBRATED_CONFIDENCE_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM ({_LONG_SQL}) WHERE t <> '__MISSING__' AND c IS NOT NULL AND NOT isnan(c)),
+n AS (SELECT model, level, c AS confidence, count(*) AS rows, count(*) FILTER (WHERE p = t) AS correct FROM l GROUP BY ALL),
+s AS (SELECT *, sum(rows) OVER w AS all_rows, sum(correct) OVER w AS all_correct
+      FROM n WINDOW w AS (PARTITION BY model, level ORDER BY confidence)),
+m AS (SELECT a.model, a.level, a.confidence AS start, b.confidence,
+        (b.all_correct - a.all_correct + a.correct) / (b.all_rows - a.all_rows + a.rows) AS mean
+      FROM s a JOIN s b ON a.model = b.model AND a.level = b.level AND a.confidence <= b.confidence),
+f AS (SELECT model, level, confidence, min(mean) OVER (PARTITION BY model, level, start ORDER BY confidence DESC) AS least FROM m)
+SELECT model, level, confidence, rows::BIGINT AS rows, correct::BIGINT AS correct, max(least) AS calibrated
+FROM n JOIN f USING (model, level, confidence) GROUP BY ALL
+"""
+
 def _hierarchy_sql() -> str:
     from tiercast.plans.labelled import PREPARED_SQL
 
