@@ -1,12 +1,15 @@
 """Text cleaning, reply splitting and tokens: worked examples per rule, and laws on whole tables."""
 
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import folder
 from tiercast.functions import text as tx
 from tiercast.ml.vocabulary import terms, tokens
+from tiercast.operators.prepare import is_missing
 
 RULES = tx.NoiseRules(support_vendor="Acme", phone_vendor="Brand")
 
@@ -109,3 +112,18 @@ def test_tokens_and_pairs(spark, raw, expected):
     assert list(one(spark, raw, tokens("t"))) == expected
     pairs = [f"{a} {b}" for a, b in zip(expected, expected[1:])]
     assert list(one(spark, raw, terms("t"))) == expected + pairs
+
+
+def test_trimming_takes_time_in_proportion_to_the_text(spark):
+    # Made up for the test: a text with a very long gap.
+    text = "a" + " " * 400_000 + "b"
+    df = spark.createDataFrame([(f" {text}\n",)], "t string").repartition(1)
+    start = time.monotonic()
+    row = df.select(tx.strip_space(F.col("t")).alias("t"), is_missing(F.col("t")).alias("missing")).first()
+    assert (row.t, row.missing) == (text, False)
+    assert time.monotonic() - start < 20
+
+
+def test_lower_cased_letters_that_equal_ascii_ones_still_match(spark):
+    df = spark.createDataFrame([("Frıday ſunday Kı hiſ",)], "t string")
+    assert df.select(tx.clean_content("t")).first()[0] == "kı hiſ"
