@@ -1,18 +1,20 @@
 """Write-once outputs: the merged predictions table and the scored CSV."""
 
 import os
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import folder
-from tiercast.ml.cascade import TEXT_WEIGHTS, Cascade
+from tiercast.ml.cascade import TEXT_WEIGHTS, Cascade, CascadeModel
 from tiercast.ml.levels import NaiveBayesLevel
 from tiercast.ml.vocabulary import fit_vocabulary, save_vocabulary
 from tiercast.operators import evaluation as ev
-from tiercast.plans import features, holdout
+from tiercast.plans import features, holdout, models
 from tiercast.plans.inbound import inbound
+from tiercast.plans.labelled import EXPORTS
 from tiercast.plans.models import append_batch, batch_score, current_predictions, score_mismatches
 from tiercast.sources.commits import committed, read_committed, write_committed, write_pointer
 
@@ -82,6 +84,20 @@ def test_a_changed_model_scores_differently(spark):
     assert score_mismatches(scores, vocab, other).first().mismatches > n / 2
 
 
+def test_training_scores_nothing_until_asked_to(spark, tmp_path, monkeypatch):
+    for name in (*EXPORTS, "inbound_messages"):
+        shutil.copy(f"{folder('sf0.001')}/{name}.parquet", tmp_path)
+    scored, predict = [], CascadeModel.predict
+    monkeypatch.setattr(CascadeModel, "predict", lambda self, df, *rest: scored.append(self.key) or predict(self, df, *rest))
+    monkeypatch.setattr(models, "cascade_for", lambda key: Cascade([NaiveBayesLevel()] * 3, key=key, balanced=False))
+    run = models.trained(spark, str(tmp_path), "lr")
+    assert run.cascades["lr"].labels["y2"] and not scored
+    held_out = spark.read.parquet(run.rows_path).where("split = 'test'").count()
+    assert models.holdout_predictions_of(spark, str(tmp_path), "lr").count() == held_out > 0 and scored == ["lr"]
+    messages = spark.read.parquet(f"{tmp_path}/inbound_messages.parquet").count()
+    assert sorted(map(tuple, models.cascade_roundtrip(spark, str(tmp_path)).collect())) == [("lr", messages, 0), ("rf", messages, 0)]
+
+
 def test_report_files_hold_the_reports(spark):
     df, out = spark.read.parquet(f"{folder('sf0.001')}/holdout_scores.parquet"), f"{_tmp()}/reports"
     scores = holdout.write_reports(df, out, model_paths={"rf": "models/rf"})
