@@ -6,12 +6,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import folder
 from tiercast.ml.cascade import Cascade, CascadeModel
 from tiercast.ml.levels import NaiveBayesLevel, NearestCentreLevel
 from tiercast.ml.vocabulary import VocabularySettings
 from tiercast.operators.drift import drift_report
 from tiercast.operators.evaluation import current_performance
 from tiercast.operators.replies import unseen_content
+from tiercast.plans import monitoring
 from tiercast.sources.labelled import InvalidSource
 from tiercast.sources.messages import read_message_csv
 from tiercast.streaming import messages as st
@@ -130,3 +132,8 @@ def test_late_rows_are_the_same_for_any_batches(spark, tmp_path, files_at_once):
     assert volume.late_rows == late == 4
     got = st.hourly_counts(spark, out).select(F.unix_seconds("window_start") / 3600, "deliveries")
     assert {int(h): n for h, n in got.collect()} == {h: n for h, n in kept.items() if n}
+
+
+def test_followup_text_reads_the_arriving_messages_once(spark):
+    found = monitoring.followup_message_text(spark, folder("sf0.001"))
+    assert not [f for f in found.inputFiles() if "inbound_messages" in f]
