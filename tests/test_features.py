@@ -11,7 +11,7 @@ from tests.conftest import folder
 from tiercast import LEVELS, MISSING
 from tiercast.ml.cascade import TEXT_WEIGHTS, Cascade
 from tiercast.ml.levels import LogisticLevel, NaiveBayesLevel
-from tiercast.ml.vocabulary import EmptyVocabulary, fit_vocabulary, load_vocabulary, save_vocabulary, terms
+from tiercast.ml.vocabulary import EmptyVocabulary, fit_vocabulary, load_vocabulary, save_vocabulary, term_statistics, terms
 from tiercast.plans import features
 
 
@@ -53,6 +53,14 @@ def test_vocabulary_and_weights_match_brute_force(spark, scale):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+def test_repeated_terms_count_once_per_document(spark):
+    docs = spark.createDataFrame([(1, "no no no yes"), (2, "yes no"), (2, "yes no"), (3, ""), (4, None)], "id int, text string")
+    per_term, n_docs = term_statistics(docs, "id", "text")
+    assert {r["term"]: (r["df"], r["count"]) for r in per_term.collect()} == {
+        "no": (3, 5), "yes": (3, 3), "no no": (1, 2), "no yes": (1, 1), "yes no": (2, 2)}
+    assert n_docs.first()["n"] == 5
+
+
 def test_vocabulary_round_trip_and_failures(spark, tmp_path):
     docs = _docs(spark, "sf0.001")
     v = fit_vocabulary(docs, "interaction_id", "text_combined")
