@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiercast.llm import bpe, decontaminate, secret_scan, simhash, toxicity
-from tiercast.llm.shared import documents, keep, tokenizer_path
+from tiercast.llm.shared import bound_batches, documents, keep, tokenizer_path
 from tiercast.session import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
+    bound_batches(spark)
     model = toxicity.fit_toxicity(documents(spark, folder), read_table(spark, folder, "labels"))
     return docs.where(model.score(F.col("text")) < 0.5)
 
@@ -30,6 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Ids may repeat or be null, so rows are told apart by a key of their own. It
     is written down with them, as it could change if it were computed again.
     """
+    bound_batches(spark)
     rows = keep(docs.withColumn("_row_key", F.monotonically_increasing_id()), "near-duplicate-rows")
     groups = simhash.near_duplicates(rows, doc_id="_row_key").select(F.col("doc_id").alias("_row_key"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row_key"))["_row_key"]
@@ -43,6 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str, least_w
     Each row is judged by its text alone, whatever its id. One item such as
     "yes" would empty the corpus, so shorter ones are left to the caller.
     """
+    bound_batches(spark)
     return docs.where(~decontaminate.holds_passage(read_table(spark, folder, "benchmark"), F.col("text"), least_words=least_words))
 
 
@@ -57,6 +60,7 @@ def black_out_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids (little-endian unsigned 32-bit) of every document."""
+    bound_batches(spark)
     tokenizer = bpe.Tokenizer(spark, tokenizer_path("word_bpe_49k.json"))
     return (docs.select("doc_id", tokenizer.encode(F.col("text")).alias("token_ids"))
             .withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")))

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Library
@@ -209,6 +210,26 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert Counter(r.doc_id for r in left) == Counter([3, None, 8, 8]) and len({r.text for r in left}) == 4
 
 
+def test_stages_hand_long_texts_to_python_in_small_batches(spark):
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    given = spark.conf.get(size, None)
+    spark.conf.unset(size)
+    try:
+        docs = spark.range(400).select(F.col("id").alias("doc_id"), F.repeat(F.concat(F.col("id").cast("string"), F.lit(" word ")), 10_000).alias("text"))
+        corpus_pipeline.drop_contaminated(spark, docs, folder("sf0.001"))
+
+        @F.arrow_udf("long")
+        def batch_bytes(texts: pa.Array) -> pa.Array:
+            return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+        assert docs.coalesce(1).select(batch_bytes("text").alias("n")).agg(F.max("n")).first()[0] < 8 << 20
+        spark.conf.set(size, "16m")
+        corpus_pipeline.drop_contaminated(spark, docs, folder("sf0.001"))
+        assert spark.conf.get(size) == "16m"
+    finally:
+        spark.conf.unset(size) if given is None else spark.conf.set(size, given)
+
+
 def test_pipeline_stages(spark):
     docs = spark.read.parquet(f"{folder('sf0.001')}/documents.parquet")
     columns, before = docs.columns, docs.count()

@@ -105,15 +105,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, featu
             .groupBy("feature").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
             .select("feature", ratio.alias("ratio"), (F.abs(ratio) * F.sqrt("n")).alias("gain"))
             .orderBy(F.desc("gain"), "feature").limit(features).collect())
-    chosen = np.array([r["feature"] for r in told])
-    order = np.argsort(chosen)
-    at = F.broadcast(docs.sparkSession.createDataFrame(
-        [(int(chosen[o]), i) for i, o in enumerate(order)], "feature int, at int"))
-    known = (rows.select("row", "label", F.explode_outer("found").alias("feature")).join(at, "feature", "left")
-             .groupBy("row", "label").agg(F.sort_array(F.collect_list("at")).alias("found")).orderBy("row").toArrow())
-    weights, intercept = _fit([np.array(x, dtype=np.int64) for x in known.column("found").to_pylist()],
-                              known.column("label").to_numpy().astype(float), np.array([told[o]["ratio"] for o in order]))
-    return ToxicityModel(docs.sparkSession, chosen[order], weights, intercept)
+    told.sort(key=lambda r: r["feature"])
+    chosen = np.array([r["feature"] for r in told], dtype=np.int64)
+    # Looked up row by row: a join would first turn every n-gram of the sample into a row to sort.
+    own = F.sort_array(F.array_intersect("found", F.lit(chosen.tolist()).cast("array<int>")))
+    known = rows.select("row", "label", own.alias("found")).orderBy("row").toArrow()
+    weights, intercept = _fit([np.searchsorted(chosen, np.array(x, dtype=np.int64)) for x in known.column("found").to_pylist()],
+                              known.column("label").to_numpy().astype(float), np.array([r["ratio"] for r in told]))
+    return ToxicityModel(docs.sparkSession, chosen, weights, intercept)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
