@@ -48,6 +48,8 @@ ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|legal"
     r"|masthead|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|reply|search|share|sidebar|social|sponsor\w*"
     r"|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Characters after which a path grows no more: elements nested hundreds of levels deep share one.
+LONG_PATH = 4096
 #: A new tag of the first kind ends an open one of the second.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -123,7 +125,7 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
                 mark = len(around) - 1
                 if is_main:
                     main.append(mark)
-        stack.append((tag, path if tag in INLINE else f"{path}/{tag}", mark))
+        stack.append((tag, path if tag in INLINE or len(path) > LONG_PATH else f"{path}/{tag}", mark))
     for i in range(len(around) - 1, 0, -1):
         sizes[around[i]] += sizes[i]
     main = [i for i in main if sizes[i]]
@@ -160,7 +162,9 @@ def main_text(page: str, share: float = 0.1) -> str:
     if not blocks:
         return ""
     # Links hang at paths of their own. Outside a marked article, they are text only in paragraphs and headings.
-    paths, at = np.unique([f"{path}/a" if linked else path for path, _, linked in blocks], return_inverse=True)
+    places: dict[tuple[str, bool], int] = {}
+    at = np.array([places.setdefault((path, linked), len(places)) for path, _, linked in blocks])
+    paths = np.array([f"{path}/a" if linked else path for path, linked in places], dtype=object)
     stretches = np.bincount(at)
     length = np.array([len(text) for _, text, _ in blocks], dtype=float)
     signs = np.array([len(PUNCTUATION.findall(text)) for _, text, _ in blocks], dtype=float)
